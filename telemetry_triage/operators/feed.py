@@ -83,3 +83,23 @@ def top_threat_programs(feed: DataFrame, n: int = 10) -> DataFrame:
     top = per.orderBy(*order).limit(n)
     return (top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
             .select("rank", "filename_hash", "max_cvss", "max_threat", "n_verdicts"))
+
+
+# Column titles of the analyst report, in display order.
+REPORT_TITLES = ["TIME", "FILE / HASH", "AI SCORE", "STATUS", "CVE ID", "CVSS"]
+COMPACT_ID_CHARS = 25
+
+
+def feed_report(feed: DataFrame, compact: bool = False) -> DataFrame:
+    """The feed under its report titles.
+
+    The compact form shows the first 25 characters of the id followed by
+    ``...`` (always added) and the score to four decimals.
+    """
+    hash_col, score = F.col("filename_hash"), F.col("threat_score")
+    if compact:
+        hash_col = F.concat(F.substring(hash_col, 1, COMPACT_ID_CHARS), F.lit("..."))
+        score = F.format_string("%.4f", score)
+    cols = [F.col("timestamp"), hash_col, score, F.col("status"), F.col("cve_id"),
+            F.col("cvss_score")]
+    return feed.select(*[c.alias(t) for c, t in zip(cols, REPORT_TITLES)])

@@ -76,3 +76,26 @@ def share_count(total: Column, fraction: float) -> Column:
 def first_share(index_col: str, total_col: str, fraction: float) -> Column:
     """True for the first ``ceil(fraction * total)`` indices of a group."""
     return F.col(index_col) < share_count(F.col(total_col), fraction)
+
+
+def ordered_index(df: DataFrame, order_col: str, index_col: str = "idx",
+                  slices: int | None = None) -> DataFrame:
+    """A 0-based index in ``order_col`` order, without a single-task sort.
+
+    Rows are range-partitioned on ``order_col`` (Spark samples the bounds),
+    ranked within their range, and offset by the sizes of the earlier ranges
+    (one small count per range). Ties in ``order_col`` keep an arbitrary but
+    dense order.
+    """
+    n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, F.col(order_col)).withColumn(
+        "_range", F.spark_partition_id())
+    counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0))
+                            .alias("_start"))
+    ranked = ranged.withColumn(
+        "_rn", F.row_number().over(Window.partitionBy("_range").orderBy(order_col)))
+    return (ranked.join(offsets, "_range")
+            .withColumn(index_col, F.col("_start") + F.col("_rn") - F.lit(1))
+            .drop("_range", "_rn", "_start"))

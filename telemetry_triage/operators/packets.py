@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telemetry_triage.functions import packets as P
+from telemetry_triage.operators.ordering import ordered_index
 from telemetry_triage.schemas import DEFAULT_N_FEATURES, feature_names
 
 
@@ -69,3 +70,20 @@ def quarantine(lines: DataFrame, n: int = DEFAULT_N_FEATURES) -> DataFrame:
 def packet_line_for(df: DataFrame, n: int = DEFAULT_N_FEATURES) -> DataFrame:
     """Columns in packet order ``hash, f1..fN, label`` (extra columns dropped)."""
     return df.select("hash", *feature_names(n), "label")
+
+
+def conform_columns(df: DataFrame, n: int = DEFAULT_N_FEATURES) -> DataFrame:
+    """Reorder to ``hash, f1..fN, label``; drop other columns, omit absent ones."""
+    wanted = ["hash", *feature_names(n), "label"]
+    return df.select(*[c for c in wanted if c in df.columns])
+
+
+def ensure_hash(df: DataFrame, order_col: str) -> DataFrame:
+    """Add ``hash`` as the 0-based row number (text) in ``order_col`` order if absent.
+
+    Existing ``hash`` values, null ones included, are left as they are.
+    """
+    if "hash" in df.columns:
+        return df
+    return ordered_index(df, order_col, "_row").withColumn(
+        "hash", F.col("_row").cast("string")).drop("_row")
