@@ -58,3 +58,21 @@ SELECT file_path, file_mtime, line_no, line, CAST(len({_FIELDS_SQL}) AS INTEGER)
 FROM packet_lines
 WHERE line IS NOT NULL AND line <> '' AND len({_FIELDS_SQL}) < 13
 """
+
+_DEC = "'^[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?$'"
+_INT = "'^[+-]?\\d+$'"
+_FEATURES_SQL = ",\n  ".join(
+    f"CASE WHEN regexp_matches(vals[{i + 1}], {_DEC}) THEN TRY_CAST(vals[{i + 1}] AS DOUBLE) END "
+    f"AS f{i}" for i in range(1, 13))
+
+PARSED_PACKET_LINES_SQL = f"""
+WITH f AS (
+  SELECT list_transform({_FIELDS_SQL}, lambda v: {_UNQUOTE_SQL}) AS vals
+  FROM packet_lines WHERE line IS NOT NULL AND line <> ''
+)
+SELECT vals[1] AS hash,
+  {_FEATURES_SQL},
+  CASE WHEN regexp_matches(vals[14], {_INT}) THEN TRY_CAST(vals[14] AS INTEGER) END AS label
+FROM f
+"""
+"""Every non-blank packet line parsed to ``hash, f1..f12, label`` (what the relay hands off)."""

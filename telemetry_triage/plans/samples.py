@@ -130,3 +130,8 @@ SELECT hash, count(CASE WHEN label = 1 THEN 1 END) AS n_malware,
 FROM samples GROUP BY hash
 HAVING count(CASE WHEN label = 1 THEN 1 END) > 0 AND count(CASE WHEN label = 0 THEN 1 END) > 0
 """
+
+EXPORTED_PACKETS_SQL = """
+SELECT hash, f1, f2, f3, f4, f5, f6, f7, f8, f9, f10, f11, f12, label FROM samples
+"""
+"""Exported packet files read back equal the sample table's packet columns."""
