@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemetry_triage.functions.enrichment import NO_CVE, severity_band, status_tier
+from telemetry_triage.functions.enrichment import status_class as status_class_of
 
 FEED_ORDER = "rowid"
 
@@ -103,3 +104,22 @@ def feed_report(feed: DataFrame, compact: bool = False) -> DataFrame:
     cols = [F.col("timestamp"), hash_col, score, F.col("status"), F.col("cve_id"),
             F.col("cvss_score")]
     return feed.select(*[c.alias(t) for c, t in zip(cols, REPORT_TITLES)])
+
+
+def daily_score_profile(scored: DataFrame, ts_col: str = "scored_at") -> DataFrame:
+    """Per scoring day: rows per status, missing scores and the mean score.
+
+    A shift in these shares after a retrain or a data change is the first sign
+    of model drift. Null and NaN scores are counted apart and left out of the mean.
+    """
+    p = F.col("threat_score")
+    status = status_class_of(p)
+    ok = p.isNotNull() & ~F.isnan(p)
+    return (scored.select(F.to_date(F.col(ts_col)).alias("day"), p, status.alias("status"))
+            .groupBy("day")
+            .agg(F.count(F.lit(1)).alias("n_rows"),
+                 F.sum((F.col("status") == "malware").cast("long")).alias("n_malware"),
+                 F.sum((F.col("status") == "suspicious").cast("long")).alias("n_suspicious"),
+                 F.sum((F.col("status") == "normal").cast("long")).alias("n_normal"),
+                 F.sum((~ok).cast("long")).alias("n_missing"),
+                 F.avg(F.when(ok, p)).alias("mean_score")))

@@ -87,3 +87,27 @@ def ensure_hash(df: DataFrame, order_col: str) -> DataFrame:
         return df
     return ordered_index(df, order_col, "_row").withColumn(
         "hash", F.col("_row").cast("string")).drop("_row")
+
+
+# Packet file names carry their emit time: pkt_<epoch seconds>_<sequence>.csv.
+EMIT_EPOCH_PATTERN = r"pkt_([0-9]+)_"
+LATE_AFTER_SECONDS = 3600
+
+
+def arrival_lag_by_day(lines: DataFrame, late_after: int = LATE_AFTER_SECONDS) -> DataFrame:
+    """Per emit day: files landed, files landed late, and the largest lag in seconds.
+
+    A file is one distinct ``(file_path, file_mtime)``; its lag is the
+    modification time minus the emit time in its name. Files whose name has
+    no emit time form the null day.
+    """
+    files = lines.select("file_path", "file_mtime").distinct()
+    epoch = F.regexp_extract("file_path", EMIT_EPOCH_PATTERN, 1)
+    emitted = F.when(epoch != "", epoch.cast("long"))
+    lag = F.unix_seconds(F.col("file_mtime").cast("timestamp")) - emitted
+    timed = files.select(
+        F.to_date(F.timestamp_seconds(emitted)).alias("day"), lag.alias("lag"))
+    return timed.groupBy("day").agg(
+        F.count(F.lit(1)).alias("n_files"),
+        F.sum((F.col("lag") > late_after).cast("long")).alias("n_late_files"),
+        F.max("lag").alias("max_lag_seconds"))

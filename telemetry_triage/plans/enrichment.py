@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from telemetry_triage.functions import enrichment as E
 from telemetry_triage.operators.enrich import enrich_threats
+from telemetry_triage.operators.feed import daily_score_profile as score_profile
 from telemetry_triage.operators.signatures import match_signatures, usable_signatures
 from telemetry_triage.sources.tables import read_table
 
@@ -184,3 +185,21 @@ FROM (
   FROM scored_packets
 ) GROUP BY status
 """
+
+
+def daily_score_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per scoring day: status counts, missing scores and mean score, for drift review."""
+    return score_profile(read_table(spark, tables_dir, "scored_packets").select(
+        "scored_at", "threat_score"))
+
+
+DAILY_SCORE_PROFILE_SQL = f"""
+SELECT CAST(scored_at AS DATE) AS day, count(*) AS n_rows,
+       count(CASE WHEN NOT {_MISSING_SQL} AND threat_score > 0.85e0 THEN 1 END) AS n_malware,
+       count(CASE WHEN NOT {_MISSING_SQL} AND threat_score > 0.5e0
+                   AND threat_score <= 0.85e0 THEN 1 END) AS n_suspicious,
+       count(CASE WHEN NOT {_MISSING_SQL} AND threat_score <= 0.5e0 THEN 1 END) AS n_normal,
+       count(CASE WHEN {_MISSING_SQL} THEN 1 END) AS n_missing,
+       avg(CASE WHEN NOT {_MISSING_SQL} THEN threat_score END) AS mean_score
+FROM scored_packets GROUP BY 1
+"""

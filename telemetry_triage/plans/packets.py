@@ -76,3 +76,22 @@ SELECT vals[1] AS hash,
 FROM f
 """
 """Every non-blank packet line parsed to ``hash, f1..f12, label`` (what the relay hands off)."""
+
+
+def packet_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per emit day: packet files landed, how many landed over an hour late, worst lag."""
+    lines = read_table(spark, tables_dir, "packet_lines").select("file_path", "file_mtime")
+    return P.arrival_lag_by_day(lines)
+
+
+PACKET_ARRIVAL_LAG_SQL = """
+WITH f AS (SELECT DISTINCT file_path, file_mtime FROM packet_lines),
+t AS (
+  SELECT CASE WHEN regexp_extract(file_path, 'pkt_([0-9]+)_', 1) <> ''
+              THEN CAST(regexp_extract(file_path, 'pkt_([0-9]+)_', 1) AS BIGINT) END AS emitted,
+         file_mtime FROM f)
+SELECT CAST(to_timestamp(emitted) AS DATE) AS day, count(*) AS n_files,
+       count(CASE WHEN CAST(epoch(file_mtime) AS BIGINT) - emitted > 3600 THEN 1 END) AS n_late_files,
+       max(CAST(epoch(file_mtime) AS BIGINT) - emitted) AS max_lag_seconds
+FROM t GROUP BY 1
+"""

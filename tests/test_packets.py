@@ -17,6 +17,7 @@ FEATS = ",".join(str(i) for i in range(1, 13))
 @pytest.mark.parametrize("job,sql", [
     (PP.packet_validation_report, PP.PACKET_VALIDATION_REPORT_SQL),
     (PP.quarantine_bad_packets, PP.QUARANTINE_BAD_PACKETS_SQL),
+    (PP.packet_arrival_lag, PP.PACKET_ARRIVAL_LAG_SQL),
 ])
 @pytest.mark.parametrize("which", ["odd_dir", "mid_dir"])
 def test_job_matches_sql(spark, request, which, job, sql):
