@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from telemetry_triage.operators import feed as feed_ops
@@ -14,6 +15,7 @@ from telemetry_triage.plans import training as T
 from telemetry_triage.plans.samples import read_samples
 from telemetry_triage.schemas import FEED_SCHEMA
 from telemetry_triage.sources.series import read_samples_csv, read_series_json, write_samples_csv
+from telemetry_triage.sources.tables import MissingInputError, read_table
 
 
 def test_series_json_files_convert(spark, scratch):
@@ -78,3 +80,10 @@ def test_tune_small_grid(spark, odd_dir):
     assert sum(r.is_best for r in rows) == 1
     assert all(0.0 <= r.mean_accuracy <= 1.0 for r in rows)
     assert T.load_model(T.served_path(spark, odd_dir)) is not None
+
+
+def test_missing_table_stops(spark, scratch):
+    with pytest.raises(MissingInputError):
+        read_table(spark, scratch, "samples")
+    with pytest.raises(MissingInputError):
+        T.train_champion_model(spark, scratch)
