@@ -39,7 +39,7 @@ def test_packet_parsing_and_quarantine_do_not_shuffle(spark, small_dir):
 
 def test_scoring_has_no_shuffle_or_python(spark, small_dir):
     samples = read_samples(spark, small_dir)
-    model = C.build_pipeline(C.BoostSettings(n_estimators=2, max_depth=2)).fit(samples)
+    model = C.fit_boosted(samples, C.BoostSettings(n_estimators=2, max_depth=2)).model
     plan = _plan(C.predict_probability(model, samples))
     assert "Exchange" not in plan
     assert not any(node in plan for node in PYTHON_NODES)
