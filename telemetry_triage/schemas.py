@@ -47,9 +47,6 @@ SCORED_SCHEMA = T.StructType([
 ])
 """Model output before enrichment."""
 
-FEED_COLUMNS = ["timestamp", "filename_hash", "threat_score", "status", "cve_id", "cvss_score"]
-"""The six stored columns of a feed verdict, in storage order."""
-
 FEED_SCHEMA = T.StructType([
     T.StructField("rowid", T.LongType()),
     T.StructField("timestamp", T.StringType()),
