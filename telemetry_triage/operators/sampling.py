@@ -18,7 +18,8 @@ from telemetry_triage.operators.ordering import dense_index, first_share, seeded
 COPY_CHUNK = 1 << 16
 
 
-def _expand(grouped: DataFrame, count_col: str, start: Column, stop: Column) -> DataFrame:
+def _expand(grouped: DataFrame, start: Column, stop: Column) -> DataFrame:
+    """One row per occurrence number in ``start..stop``."""
     out = grouped.withColumn("occurrence", F.explode(F.sequence(start, stop)))
     return out.withColumn("occurrence", F.col("occurrence").cast("int"))
 
@@ -35,12 +36,12 @@ def with_row_keys(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     cols = list(cols or df.columns)
     grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_k"))
     k = F.col("_k")
-    small = _expand(grouped.where(k <= COPY_CHUNK), "_k", F.lit(1).cast("long"), k)
+    small = _expand(grouped.where(k <= COPY_CHUNK), F.lit(1).cast("long"), k)
     hot = (grouped.where(k > COPY_CHUNK)
            .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"),
                                                       F.floor((k - 1) / F.lit(COPY_CHUNK)))))
            .repartition("_chunk", *cols))
-    hot = _expand(hot, "_k", F.col("_chunk") * F.lit(COPY_CHUNK) + F.lit(1),
+    hot = _expand(hot, F.col("_chunk") * F.lit(COPY_CHUNK) + F.lit(1),
                   F.least(k, (F.col("_chunk") + 1) * F.lit(COPY_CHUNK))).drop("_chunk")
     rows = small.unionByName(hot)
     digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
