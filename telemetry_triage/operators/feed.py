@@ -123,3 +123,39 @@ def daily_score_profile(scored: DataFrame, ts_col: str = "scored_at") -> DataFra
                  F.sum((F.col("status") == "normal").cast("long")).alias("n_normal"),
                  F.sum((~ok).cast("long")).alias("n_missing"),
                  F.avg(F.when(ok, p)).alias("mean_score")))
+
+
+def status_transitions(feed: DataFrame, id_col: str = "filename_hash",
+                       slices: int | None = None) -> DataFrame:
+    """Verdicts whose status differs from the same program's previous verdict.
+
+    Returns ``filename_hash, rowid, previous_rowid, from_status, to_status`` in
+    insertion (``rowid``) order per program; a null id is one program.
+
+    A window partitioned by program would put a program holding a third of the
+    feed into one task. Instead rows are range-partitioned on (program, rowid),
+    so a hot program spans many ranges; the previous row is taken within each
+    range, and the first row of a range looks up the last row of the nearest
+    earlier non-empty range in a table with one row per range.
+    """
+    n = slices or int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (feed.select(id_col, FEED_ORDER, "status")
+              .repartitionByRange(n, F.col(id_col).asc_nulls_first(), F.col(FEED_ORDER))
+              .withColumn("_range", F.spark_partition_id()))
+    row = F.struct(F.col(id_col).alias("id"), F.col(FEED_ORDER).alias("rowid"),
+                   F.col("status").alias("status"))
+    within = Window.partitionBy("_range").orderBy(F.col(id_col).asc_nulls_first(),
+                                                  F.col(FEED_ORDER))
+    with_prev = ranged.withColumn("_prev", F.lag(row).over(within))
+    tails = ranged.groupBy("_range").agg(F.max(row).alias("_tail"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = tails.select("_range", F.last("_tail", ignorenulls=True).over(earlier)
+                           .alias("_carried"))
+    joined = with_prev.join(carried, "_range", "left")
+    prev = F.coalesce(F.col("_prev"), F.col("_carried"))
+    same_program = prev.isNotNull() & prev.getField("id").eqNullSafe(F.col(id_col))
+    changed = ~prev.getField("status").eqNullSafe(F.col("status"))
+    return (joined.where(same_program & changed)
+            .select(id_col, FEED_ORDER, prev.getField("rowid").alias("previous_rowid"),
+                    prev.getField("status").alias("from_status"),
+                    F.col("status").alias("to_status")))

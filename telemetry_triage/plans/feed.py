@@ -112,3 +112,21 @@ FROM (
 ) WHERE max_cvss IS NOT NULL
 ORDER BY max_cvss DESC, n_verdicts DESC, filename_hash LIMIT 10
 """
+
+
+def program_status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every verdict that changes a program's status, with the status it replaces."""
+    feed = read_table(spark, tables_dir, "verdict_feed").select(
+        "filename_hash", "rowid", "status")
+    return feed_ops.status_transitions(feed)
+
+
+PROGRAM_STATUS_CHANGES_SQL = """
+SELECT filename_hash, rowid, previous_rowid, from_status, to_status FROM (
+  SELECT filename_hash, rowid,
+         lag(rowid) OVER w AS previous_rowid, lag(status) OVER w AS from_status,
+         status AS to_status, row_number() OVER w AS rn
+  FROM verdict_feed
+  WINDOW w AS (PARTITION BY filename_hash ORDER BY rowid)
+) WHERE rn > 1 AND from_status IS DISTINCT FROM to_status
+"""
