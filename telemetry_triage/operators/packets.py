@@ -111,3 +111,17 @@ def arrival_lag_by_day(lines: DataFrame, late_after: int = LATE_AFTER_SECONDS) -
         F.count(F.lit(1)).alias("n_files"),
         F.sum((F.col("lag") > late_after).cast("long")).alias("n_late_files"),
         F.max("lag").alias("max_lag_seconds"))
+
+
+def repeated_deliveries(lines: DataFrame) -> DataFrame:
+    """Packet files whose lines arrived more than once (a file delivered again).
+
+    Per file: line records, distinct line numbers and the most copies of one
+    line. Two grouped counts with map-side partial aggregation.
+    """
+    per_line = lines.groupBy("file_path", "line_no").agg(F.count(F.lit(1)).alias("_copies"))
+    return (per_line.groupBy("file_path")
+            .agg(F.sum("_copies").alias("n_rows"),
+                 F.count(F.lit(1)).alias("n_line_numbers"),
+                 F.max("_copies").alias("max_copies"))
+            .where(F.col("max_copies") > 1))

@@ -203,3 +203,34 @@ SELECT CAST(scored_at AS DATE) AS day, count(*) AS n_rows,
        avg(CASE WHEN NOT {_MISSING_SQL} THEN threat_score END) AS mean_score
 FROM scored_packets GROUP BY 1
 """
+
+
+def program_score_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per program: how often it was scored, how risky, and when first and last seen.
+
+    One grouped aggregation with a map-side partial step; null and NaN scores
+    are counted apart and left out of the mean and maximum.
+    """
+    scored = read_table(spark, tables_dir, "scored_packets").select(
+        "hash", "scored_at", "threat_score")
+    p = F.col("threat_score")
+    ok = ~E.is_missing_score(p)
+    return (scored.where(F.col("hash").isNotNull()).groupBy("hash")
+            .agg(F.count(F.lit(1)).alias("n_scores"),
+                 F.sum((~ok).cast("long")).alias("n_missing"),
+                 F.avg(F.when(ok, p)).alias("mean_score"),
+                 F.max(F.when(ok, p)).alias("max_score"),
+                 F.sum((ok & (p > F.lit(E.THREAT_GATE))).cast("long")).alias("n_above_gate"),
+                 F.min("scored_at").alias("first_scored_at"),
+                 F.max("scored_at").alias("last_scored_at")))
+
+
+PROGRAM_SCORE_SUMMARY_SQL = f"""
+SELECT hash, count(*) AS n_scores,
+       count(CASE WHEN {_MISSING_SQL} THEN 1 END) AS n_missing,
+       avg(CASE WHEN NOT {_MISSING_SQL} THEN threat_score END) AS mean_score,
+       max(CASE WHEN NOT {_MISSING_SQL} THEN threat_score END) AS max_score,
+       count(CASE WHEN NOT {_MISSING_SQL} AND threat_score > 0.5e0 THEN 1 END) AS n_above_gate,
+       min(scored_at) AS first_scored_at, max(scored_at) AS last_scored_at
+FROM scored_packets WHERE hash IS NOT NULL GROUP BY hash
+"""

@@ -95,3 +95,16 @@ SELECT CAST(to_timestamp(emitted) AS DATE) AS day, count(*) AS n_files,
        max(CAST(epoch(file_mtime) AS BIGINT) - emitted) AS max_lag_seconds
 FROM t GROUP BY 1
 """
+
+
+def repeated_packet_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Packet files delivered more than once, so their verdicts can be read with care."""
+    lines = read_table(spark, tables_dir, "packet_lines").select("file_path", "line_no")
+    return P.repeated_deliveries(lines)
+
+
+REPEATED_PACKET_FILES_SQL = """
+SELECT file_path, sum(copies) AS n_rows, count(*) AS n_line_numbers, max(copies) AS max_copies
+FROM (SELECT file_path, line_no, count(*) AS copies FROM packet_lines GROUP BY file_path, line_no)
+GROUP BY file_path HAVING max(copies) > 1
+"""

@@ -18,6 +18,7 @@ FEATS = ",".join(str(i) for i in range(1, 13))
     (PP.packet_validation_report, PP.PACKET_VALIDATION_REPORT_SQL),
     (PP.quarantine_bad_packets, PP.QUARANTINE_BAD_PACKETS_SQL),
     (PP.packet_arrival_lag, PP.PACKET_ARRIVAL_LAG_SQL),
+    (PP.repeated_packet_files, PP.REPEATED_PACKET_FILES_SQL),
 ])
 @pytest.mark.parametrize("which", ["odd_dir", "mid_dir"])
 def test_job_matches_sql(spark, request, which, job, sql):
