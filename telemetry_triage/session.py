@@ -70,3 +70,13 @@ def work_dir(spark: SparkSession, tables_dir: str, *parts: str) -> str:
     """
     tag = hashlib.md5(os.path.abspath(tables_dir).encode("utf-8")).hexdigest()[:12]
     return "/".join([checkpoint_root(spark), "telemetry_triage", tag, *parts])
+
+
+def ensure_context_checkpoint(spark: SparkSession) -> None:
+    """Point the SparkContext's checkpoints at the session's checkpoint folder.
+
+    ``DataFrame.checkpoint()`` writes where the SparkContext says; when only the
+    session setting names the folder, the context is pointed at it.
+    """
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
