@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import csv
+import datetime as dt
 import io
+import math
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 from telemetry_triage.functions import packets as FP
 from telemetry_triage.operators.ordering import dense_index
+from telemetry_triage.plans.enrichment import enrich_scores
 
 FIELD = st.text(alphabet=st.sampled_from(list('ab ,"0.1-xé')), max_size=8)
 ROW = st.lists(FIELD, min_size=1, max_size=16)
@@ -45,3 +48,25 @@ def test_dense_index_is_a_partition_free_permutation(spark, n, parts, seed):
     for g in (0, 1):
         idx = sorted(r.idx for r in per if r.g == g)
         assert idx == list(range(len(idx)))
+
+
+SCORE = st.one_of(st.none(), st.just(float("nan")), st.floats(min_value=0.0, max_value=1.0),
+                  st.sampled_from([0.5, 0.85, 0.51, 0.86, 0.6875, 0.9375]))
+HASH = st.one_of(st.none(), st.text(max_size=12))
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=st.lists(st.tuples(HASH, SCORE), min_size=1, max_size=60))
+def test_enrichment_keeps_rows_and_ranges(spark, rows):
+    data = [(i, dt.datetime(2026, 5, 1), h, p) for i, (h, p) in enumerate(rows)]
+    out = enrich_scores(spark.createDataFrame(
+        data, "score_id long, scored_at timestamp_ntz, hash string, threat_score double")).collect()
+    assert len(out) == len(rows)
+    for r in out:
+        p = r.threat_score
+        if p is None or math.isnan(p):
+            assert r.status is None and r.cve_id is None and r.cvss_score is None
+        elif p <= 0.5:
+            assert (r.cve_id, r.cvss_score, r.cve_source) == ("N/A", 0.0, "none")
+        elif r.filename_hash is not None:
+            assert 6.8 <= r.cvss_score <= 10.0 and r.cve_id.startswith("CVE-")
