@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from telemetry_triage.functions import packets as FP
 from telemetry_triage.operators.ordering import dense_index
+from telemetry_triage.operators.selection import early_stop
 from telemetry_triage.plans.enrichment import enrich_scores
 
 FIELD = st.text(alphabet=st.sampled_from(list('ab ,"0.1-xé')), max_size=8)
@@ -70,3 +71,26 @@ def test_enrichment_keeps_rows_and_ranges(spark, rows):
             assert (r.cve_id, r.cvss_score, r.cve_source) == ("N/A", 0.0, "none")
         elif r.filename_hash is not None:
             assert 6.8 <= r.cvss_score <= 10.0 and r.cve_id.startswith("CVE-")
+
+
+def _stop_by_hand(errors, patience):
+    best, best_round = float("inf"), -1
+    for r, e in enumerate(errors):
+        if e < best:
+            best, best_round = e, r
+        if r - best_round >= patience:
+            return best_round, r
+    return best_round, len(errors) - 1
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(runs=st.lists(st.lists(st.sampled_from([0.1, 0.2, 0.25, 0.3]), min_size=1, max_size=40),
+                     min_size=1, max_size=5),
+       patience=st.integers(min_value=1, max_value=6))
+def test_early_stop_matches_a_walk_by_hand(spark, runs, patience):
+    rows = [(run, r, e) for run, errs in enumerate(runs) for r, e in enumerate(errs)]
+    rows += rows[:3]
+    curve = spark.createDataFrame(rows, "run_id long, round int, error double")
+    got = {r.run_id: (r.best_round, r.stop_round) for r in
+           early_stop(curve, patience=patience).collect()}
+    assert got == {run: _stop_by_hand(errs, patience) for run, errs in enumerate(runs)}
