@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+from collections import Counter
 import datetime as dt
 import io
 import math
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from telemetry_triage.functions import packets as FP
 from telemetry_triage.operators.ordering import dense_index
+from telemetry_triage.operators.sampling import with_row_keys
 from telemetry_triage.operators.selection import early_stop
 from telemetry_triage.plans.enrichment import enrich_scores
 
@@ -94,3 +96,20 @@ def test_early_stop_matches_a_walk_by_hand(spark, runs, patience):
     got = {r.run_id: (r.best_round, r.stop_round) for r in
            early_stop(curve, patience=patience).collect()}
     assert got == {run: _stop_by_hand(errs, patience) for run, errs in enumerate(runs)}
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=st.lists(st.tuples(st.sampled_from([0, 1]), st.sampled_from(["a", "b", " a"]),
+                               st.one_of(st.none(), st.sampled_from([0.5, -1.0]))),
+                     min_size=1, max_size=60),
+       parts=st.integers(min_value=1, max_value=5))
+def test_row_keys_number_copies(spark, rows, parts):
+    df = spark.createDataFrame(rows, "label int, hash string, f1 double").repartition(parts)
+    got = with_row_keys(df).collect()
+    assert len({r.row_key for r in got}) == len(rows)
+    copies = Counter(rows)
+    seen = {}
+    for r in got:
+        seen.setdefault((r.label, r.hash, r.f1), []).append(r.occurrence)
+    assert {k: sorted(v) for k, v in seen.items()} == {
+        k: list(range(1, n + 1)) for k, n in copies.items()}
