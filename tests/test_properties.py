@@ -1,12 +1,12 @@
-"""Property tests: CSV field round trips and dense indices under any partitioning."""
+"""Property tests: CSV fields, dense indices, row keys, enrichment and early stopping."""
 
 from __future__ import annotations
 
 import csv
-from collections import Counter
 import datetime as dt
 import io
 import math
+from collections import Counter
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
