@@ -8,7 +8,7 @@ shared by all executors, so a lost executor never takes job output with it.
 from __future__ import annotations
 
 import hashlib
-import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -47,18 +47,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the cluster.
 
     Reads ``spark.checkpoint.dir`` from the session, then the SparkContext's
-    checkpoint folder. Raises when neither is set: a machine-local fallback
-    would silently lose output when an executor dies.
+    checkpoint folder. With neither, a session on a local master gets a new
+    temporary folder; on a cluster the job stops, as other machines would not
+    see that folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+        root = tempfile.mkdtemp(prefix="telemetry-triage-")
+        spark.sparkContext.setCheckpointDir(root)
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
@@ -66,9 +67,13 @@ def work_dir(spark: SparkSession, tables_dir: str, *parts: str) -> str:
     """Folder for outputs derived from the tables in ``tables_dir``.
 
     Each input folder gets its own namespace, so jobs over different inputs
-    never mix their feeds, models or checkpoints.
+    never mix their feeds, models or checkpoints. The folder's full URI names
+    it, wherever the job is started.
     """
-    tag = hashlib.md5(os.path.abspath(tables_dir).encode("utf-8")).hexdigest()[:12]
+    path = spark._jvm.org.apache.hadoop.fs.Path(tables_dir)
+    conf = spark._jsparkSession.sessionState().newHadoopConf()
+    uri = path.getFileSystem(conf).makeQualified(path).toString()
+    tag = hashlib.md5(uri.encode("utf-8")).hexdigest()[:12]
     return "/".join([checkpoint_root(spark), "telemetry_triage", tag, *parts])
 
 
