@@ -17,9 +17,9 @@ from telemetry_triage.llm.staging import Workspace
 from telemetry_triage.sources.tables import read_table
 
 LANES = 64
-#: Phrases end after punctuation and after words in these letters. The text itself
-#: sets their ends, so an edit changes only the phrases that it touches.
-PHRASE_END = r"(?<=[\p{Punct}st])\s+"
+#: Phrases end after punctuation and after words in these letters, or in any letter beyond ASCII. The
+#: text itself sets their ends, so an edit changes only the phrases that it touches.
+PHRASE_END = r"(?<=[\p{Punct}st]|[^\p{ASCII}])\s+"
 LOW_HALF = 0xFFFFFFFF
 NO_DOC_ID = -(1 << 63)
 
