@@ -48,7 +48,7 @@ def signature_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_id = (scored.where(F.col("hash").isNotNull())
               .groupBy("hash")
               .agg(F.count(F.lit(1)).alias("n_rows"),
-                   F.sum((F.col("threat_score") > F.lit(E.THREAT_GATE)).cast("long"))
+                   F.count_if((F.col("threat_score") > F.lit(E.THREAT_GATE)) & ~F.isnan("threat_score"))
                    .alias("n_above")))
     sigs = read_table(spark, tables_dir, "signatures")
     won = (match_signatures(per_id, sigs, "hash")
@@ -156,7 +156,7 @@ rows_won AS (
 )
 SELECT sigs.priority, sigs.pattern, sigs.cve_id,
        count(r.hash) AS n_rows, count(DISTINCT r.hash) AS n_programs,
-       count(CASE WHEN r.threat_score > 0.5e0 THEN 1 END) AS n_above_gate
+       count(CASE WHEN r.threat_score > 0.5e0 AND NOT isnan(r.threat_score) THEN 1 END) AS n_above_gate
 FROM sigs LEFT JOIN rows_won r ON r.priority = sigs.priority
 GROUP BY sigs.priority, sigs.pattern, sigs.cve_id
 """
