@@ -12,17 +12,15 @@ from pyspark.sql import functions as F
 
 from telemetry_triage.operators import sampling as S
 from telemetry_triage.operators.packets import parse_packets
-from telemetry_triage.schemas import feature_names
+from telemetry_triage.schemas import feature_count, feature_names
 from telemetry_triage.session import work_dir
 from telemetry_triage.sources.packets import read_packet_files, write_packet_csv
 from telemetry_triage.sources.tables import read_table
 
-SAMPLE_COLUMNS = ["label", "hash", *feature_names()]
-
-
 def read_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The sample table ``label, hash, f1..f12``; stops if it is absent."""
-    return read_table(spark, tables_dir, "samples").select(*SAMPLE_COLUMNS)
+    """The sample table ``label, hash, f1..fN`` at its own width; stops if it is absent."""
+    samples = read_table(spark, tables_dir, "samples")
+    return samples.select("label", "hash", *feature_names(feature_count(samples.columns)))
 
 
 def keyed_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,7 +46,7 @@ def train_test_split(spark: SparkSession, tables_dir: str, test_size: float = 0.
                      seed: int = 42) -> DataFrame:
     """Seeded 80/20 row split with an exact test size."""
     out = S.train_test_sides(keyed_samples(spark, tables_dir), test_size, seed)
-    return out.select("row_key", "side", *SAMPLE_COLUMNS)
+    return out.select("row_key", "side", "label", "hash", *feature_names(feature_count(out.columns)))
 
 
 def approx_train_test_split(spark: SparkSession, tables_dir: str, fraction: float = 0.2,

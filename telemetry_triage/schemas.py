@@ -16,6 +16,12 @@ def feature_names(n: int = DEFAULT_N_FEATURES) -> list[str]:
     return [f"f{i}" for i in range(1, n + 1)]
 
 
+def feature_count(columns: list[str]) -> int:
+    """How many features f1 to fN a table has."""
+    names = set(columns)
+    return next(n for n in range(len(names) + 1) if f"f{n + 1}" not in names)
+
+
 def sample_schema(n: int = DEFAULT_N_FEATURES) -> T.StructType:
     """The labelled sample table: ``label, hash, f1..fN``."""
     fields = [T.StructField("label", T.IntegerType()), T.StructField("hash", T.StringType())]

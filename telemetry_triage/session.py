@@ -33,6 +33,8 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        # Iterative fits checkpoint often; files of checkpoints no longer in use are deleted.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
     }
     if shuffle_partitions:
