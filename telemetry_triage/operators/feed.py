@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from telemetry_triage.functions.enrichment import NO_CVE, severity_band, status_tier
 from telemetry_triage.functions.enrichment import status_class as status_class_of
+from telemetry_triage.session import ensure_context_checkpoint
 
 FEED_ORDER = "rowid"
 
@@ -139,9 +140,11 @@ def status_transitions(feed: DataFrame, id_col: str = "filename_hash",
     earlier non-empty range in a table with one row per range.
     """
     n = slices or int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ensure_context_checkpoint(feed.sparkSession)
     ranged = (feed.select(id_col, FEED_ORDER, "status")
               .repartitionByRange(n, F.col(id_col).asc_nulls_first(), F.col(FEED_ORDER))
-              .withColumn("_range", F.spark_partition_id()))
+              .withColumn("_range", F.spark_partition_id())
+              .checkpoint())  # keeps one set of range bounds for both uses below
     row = F.struct(F.col(id_col).alias("id"), F.col(FEED_ORDER).alias("rowid"),
                    F.col("status").alias("status"))
     within = Window.partitionBy("_range").orderBy(F.col(id_col).asc_nulls_first(),

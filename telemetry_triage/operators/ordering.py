@@ -23,6 +23,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from telemetry_triage.session import ensure_context_checkpoint
+
 BUCKET_BITS = 16
 _UNIT = float(1 << 53)
 
@@ -60,7 +62,11 @@ def dense_index(df: DataFrame, seed: int, key: str, partition_by: list[str] | No
         F.sum("_n").over(whole).alias(total_col))
     within = Window.partitionBy(*part, "_bucket").orderBy("_h", key)
     ranked = keyed.withColumn("_rn", F.row_number().over(within))
-    out = ranked.join(offsets, [*part, "_bucket"])
+    # Groups may be null, so the keys are compared null-safely.
+    keys = [*part, "_bucket"]
+    offsets = offsets.withColumnsRenamed({k: f"_of_{k}" for k in keys})
+    same = [F.equal_null(F.col(k), F.col(f"_of_{k}")) for k in keys]
+    out = ranked.join(offsets, same).drop(*[f"_of_{k}" for k in keys])
     return out.withColumn(index_col, F.col("_start") + F.col("_rn") - F.lit(1)).drop(
         "_h", "_bucket", "_rn", "_start")
 
@@ -88,8 +94,10 @@ def ordered_index(df: DataFrame, order_col: str, index_col: str = "idx",
     dense order.
     """
     n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ensure_context_checkpoint(df.sparkSession)
+    # Bounds are sampled anew for every run of the plan; both uses below need the same ones.
     ranged = df.repartitionByRange(n, F.col(order_col)).withColumn(
-        "_range", F.spark_partition_id())
+        "_range", F.spark_partition_id()).checkpoint()
     counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0))

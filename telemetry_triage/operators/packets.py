@@ -104,9 +104,11 @@ def arrival_lag_by_day(lines: DataFrame, late_after: int = LATE_AFTER_SECONDS) -
     files = lines.select("file_path", "file_mtime").distinct()
     epoch = F.regexp_extract("file_path", EMIT_EPOCH_PATTERN, 1)
     emitted = F.when(epoch != "", epoch.cast("long"))
-    lag = F.unix_seconds(F.col("file_mtime").cast("timestamp")) - emitted
+    # Stored times are UTC without a zone, so they are counted from the epoch without one.
+    landed = F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("file_mtime").cast("timestamp_ntz"))
+    lag = landed - emitted
     timed = files.select(
-        F.to_date(F.timestamp_seconds(emitted)).alias("day"), lag.alias("lag"))
+        F.date_add(F.lit("1970-01-01").cast("date"), F.floor(emitted / 86400).cast("int")).alias("day"), lag.alias("lag"))
     return timed.groupBy("day").agg(
         F.count(F.lit(1)).alias("n_files"),
         F.sum((F.col("lag") > late_after).cast("long")).alias("n_late_files"),

@@ -45,7 +45,8 @@ def mean_cv_scores(folds: DataFrame, keys: list[str] = ("search_id", "candidate"
     keys = list(keys)
     agg = folds.groupBy(*keys).agg(
         F.count(F.lit(1)).cast("int").alias("n_folds"),
-        F.avg("accuracy").alias("mean_accuracy"),
+        # Rounded, as the order of summation may change the last bits of equal means.
+        F.round(F.avg("accuracy"), 12).alias("mean_accuracy"),
         F.any_value("params").alias("params"))
     return agg.select(*keys, "n_folds", "mean_accuracy",
                       *[F.col(f"params.{f}").alias(f) for f in PARAM_FIELDS])

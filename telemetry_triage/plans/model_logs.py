@@ -69,7 +69,7 @@ FROM holdout_preds WHERE label IS NOT NULL GROUP BY run_id, label, prediction
 
 _MEANS_SQL = """
 SELECT search_id, candidate, CAST(count(*) AS INTEGER) AS n_folds,
-       avg(accuracy) AS mean_accuracy,
+       round(avg(accuracy), 12) AS mean_accuracy,
        any_value(params) AS params
 FROM cv_folds GROUP BY search_id, candidate
 """

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from telemetry_triage.operators import feed as feed_ops
 from telemetry_triage.operators import packets as P
-from telemetry_triage.operators.ordering import ordered_index
+from telemetry_triage.operators.ordering import dense_index, ordered_index
 from telemetry_triage.operators.series import convert_series, union_labeled, width_from_docs
 from telemetry_triage.plans import training as T
 from telemetry_triage.plans.samples import read_samples
@@ -63,11 +63,22 @@ def test_conform_and_ensure_hash(spark):
     assert P.conform_columns(keyed).columns == ["hash", "f1", "label"]
 
 
-def test_ordered_index_is_dense(spark):
-    df = spark.range(1000).select((F.col("id") * 7919 % 1000).alias("k"))
-    idx = ordered_index(df, "k", slices=5).collect()
-    assert sorted(r.idx for r in idx) == list(range(1000))
-    assert all(r.idx == r.k for r in idx)
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_ordered_index_is_dense(spark, reuse):
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        df = spark.range(150_000).select((F.col("id") * 7919 % 150_000).alias("k"), F.col("id").cast("string").alias("a"), F.rand(1))
+        row = ordered_index(df, "k", slices=5).agg(F.count_distinct("idx"), F.max("idx"), F.count_if(F.col("idx") != F.col("k"))).first()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert tuple(row) == (150_000, 149_999, 0)
+
+
+def test_rows_without_label_keep_their_place(spark):
+    rows = spark.createDataFrame([("a", 1), ("b", None), ("c", 0), ("d", None)], "k string, label int")
+    found = dense_index(rows, 1, "k", ["label"]).collect()
+    assert {r.k for r in found} == {"a", "b", "c", "d"}
+    assert sorted(r.idx for r in found if r.label is None) == [0, 1]
 
 
 def test_tune_small_grid(spark, odd_dir):
