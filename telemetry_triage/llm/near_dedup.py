@@ -29,9 +29,10 @@ SIMILARITY_PERCENT = 80
 #: Signatures, hashes in each, and the hashes that neighbours share at least.
 #: Documents at the similarity of 0.8 then meet in some order but for 1 in 20,000.
 TREES, DEPTH, SHALLOWEST = 10, 8, 2
-#: Neighbours are compared within windows of so many documents, half overlapping.
+#: Documents are compared with the neighbours in a window of this many; each stands once in
+#: the middle half of a window, and so has a quarter of it on either side.
 WINDOW = 128
-#: Per window, a document's most alike neighbours that are confirmed on full sets.
+#: Per order and walk, a document's most alike neighbours that are confirmed on full sets.
 NEAREST = 4
 #: Share of equal hashes from which neighbours are candidates: four standard errors below 0.8.
 ALIKE = 0.62
@@ -85,48 +86,57 @@ def signatures(docs: DataFrame) -> DataFrame:
 
 
 def _alike_in_window(nodes: np.ndarray, component: np.ndarray, region: np.ndarray,
-                     hashes: np.ndarray) -> set[tuple[int, int]]:
-    """Each document's most alike neighbours within one window, of its region and not yet linked to it."""
-    equal = np.zeros((len(nodes), len(nodes)), np.int16)
+                     hashes: np.ndarray, begin: int, end: int) -> set[tuple[int, int]]:
+    """For the documents from ``begin`` to ``end``, their most alike neighbours in the window.
+
+    Neighbours are of the same region and not yet linked to the document. Only the
+    component with fewer documents in the window looks for neighbours in the other.
+    """
+    _, number, sizes = np.unique(component, return_inverse=True, return_counts=True)
+    size = sizes[number]
+    own = slice(begin, end)
+    equal = np.zeros((end - begin, len(nodes)), np.int16)
     for k in range(hashes.shape[1]):
-        equal += hashes[:, k, None] == hashes[None, :, k]
-    equal[(region[:, None] != region[None, :]) | (component[:, None] == component[None, :])] = 0
+        equal += hashes[own, k, None] == hashes[None, :, k]
+    equal[(region[own, None] != region[None, :]) | (component[own, None] == component[None, :]) |
+          (size[own, None] > size[None, :])] = 0
     nearest = np.argsort(-equal, axis=1, kind="stable")[:, :NEAREST]
     at, rank = np.nonzero(np.take_along_axis(equal, nearest, 1) >= ALIKE * hashes.shape[1])
-    a, b = nodes[at], nodes[nearest[at, rank]]
+    a, b = nodes[own][at], nodes[nearest[at, rank]]
     return set(zip(np.minimum(a, b).tolist(), np.maximum(a, b).tolist()))
 
 
 def neighbours(signed: DataFrame) -> DataFrame:
     """Candidate pairs a < b from all sorted orders of ``signed`` (node, component, signature)."""
     size, shallow = DEPTH * 4, SHALLOWEST * 4
+    first = F.substring("signature", F.col("tree") * size + 1, F.lit(shallow))
     orders = signed.select("node", "component", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias(
-        "tree")).withColumn("path", F.substring("signature", F.col("tree") * size + 1, F.lit(size))).withColumn(
-        "region", F.xxhash64("tree", F.substring("path", 1, shallow)))
+        "tree")).select("node", "component", "tree", F.xxhash64("tree", first).alias("region"))
     crowded = orders.groupBy("region").agg(
         F.min("component").alias("first"), F.max("component").alias("last")).where("first < last").select("region")
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, compared = None, 0
+        waiting, begin, quarter = None, 0, WINDOW // 4
         for batch in batches:
             rows = (*(batch.column(i).to_numpy() for i in range(3)), np.frombuffer(
                 b"".join(batch.column(3).to_pylist()), ">u4").reshape(-1, _HASHES).astype(np.uint32))
             waiting = rows if waiting is None else tuple(map(np.concatenate, zip(waiting, rows)))
             found: set[tuple[int, int]] = set()
             while len(waiting[0]) >= WINDOW:
-                found |= _alike_in_window(*(w[:WINDOW] for w in waiting))
-                waiting, compared = tuple(w[WINDOW // 2:] for w in waiting), WINDOW // 2
+                found |= _alike_in_window(*(w[:WINDOW] for w in waiting), begin, 3 * quarter)
+                waiting, begin = tuple(w[2 * quarter:] for w in waiting), quarter
             yield pairs(found)
-        if waiting is not None and len(waiting[0]) > compared:
-            yield pairs(_alike_in_window(*waiting))
+        if waiting is not None and len(waiting[0]) > begin:
+            yield pairs(_alike_in_window(*waiting, begin, len(waiting[0])))
 
     def pairs(found: set[tuple[int, int]]) -> pa.RecordBatch:
         a, b = zip(*found) if found else ((), ())
         return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
     # The node is part of the order, so that even equal signatures spread over tasks.
-    ordered = orders.join(crowded, "region", "left_semi").repartitionByRange("tree", "path", "node").sortWithinPartitions(
-        "tree", "path", "node")
+    near = orders.join(crowded, "region", "left_semi").select("node", "tree", "region").join(signed, "node").withColumn(
+        "path", F.substring("signature", F.col("tree") * size + 1, F.lit(size)))
+    ordered = near.repartitionByRange("tree", "path", "node").sortWithinPartitions("tree", "path", "node")
     return ordered.select("node", "component", "region", "signature").mapInArrow(walk, "a long, b long").distinct()
 
 
