@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 
 from tokenizers import Tokenizer
 
@@ -22,9 +23,10 @@ REMEMBERED_LENGTH = 64
 
 # Tokenizers do not count the four separators U+001C to U+001F as white space.
 _UNIT = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-#: A word of Latin letters, with one punctuation mark after it or none. Its
-#: letters have one form only, and lower-casing them needs no context.
-_PLAIN_WORD = re.compile(r"([A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+)([.,;:!?]?)")
+#: Latin letters with punctuation after them or none, and perhaps the same again on a new line.
+#: These letters have one form only, and lower-casing them needs no context.
+_LETTERS_AND_MARKS = r"([A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+)([.,;:!?#$%&]*)"
+_PLAIN_WORD = re.compile(rf"{_LETTERS_AND_MARKS}(?:\n{_LETTERS_AND_MARKS})?")
 _ENCODERS: dict[str, "TextEncoder"] = {}
 
 
@@ -51,6 +53,7 @@ class TextEncoder:
         # How this vocabulary spells " Ab": with a mark for the space or without, in lower case or not.
         probe = self._spelling(" Ab")
         self._space, self._lower = probe[:-2], probe.endswith("ab")
+        self._line = self._spelling("\n")
         letters = [chr(c) for c in range(0xc0, 0x100) if chr(c).isalpha()]
         self._letters = str.maketrans({c: self._spelling(c) for c in letters if c.islower() or not self._lower})
         self._known: dict[str, bytes] = {}
@@ -58,7 +61,7 @@ class TextEncoder:
     def encode_plain(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, straight from the tokenizer."""
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [b"".join([i.to_bytes(ID_BYTES, "little") for i in e.ids]) for e in found]
+        return [struct.pack(f"<{len(e.ids)}I", *e.ids) for e in found]
 
     def encode(self, text: str | None) -> bytes:
         """Ids of one text; null counts as empty."""
@@ -94,14 +97,18 @@ class TextEncoder:
         known.update(zip(other, self.encode_plain([" " + w for w in other])))
         return True
 
-    def _encode_word(self, letters: str, mark: str) -> bytes:
+    def _encode_word(self, word: str, marks: str, next_word: str | None, next_marks: str | None) -> bytes:
         """Ids of a space and a plain word, by the merge rules alone."""
+        parts = [self._space + self._spell_letters(word), marks]
+        if next_word:
+            parts += [self._line, self._spell_letters(next_word), next_marks]
+        found = [token.id for part in parts if part for token in self._model.tokenize(part)]
+        return struct.pack(f"<{len(found)}I", *found)
+
+    def _spell_letters(self, letters: str) -> str:
         if self._lower:
             letters = letters.lower()
-        found = self._model.tokenize(self._space + letters.translate(self._letters))
-        if mark:
-            found += self._model.tokenize(mark)
-        return b"".join([token.id.to_bytes(ID_BYTES, "little") for token in found])
+        return letters if letters.isascii() else letters.translate(self._letters)
 
     def _spelling(self, text: str) -> str:
         """The characters that stand for the text's bytes in the vocabulary."""

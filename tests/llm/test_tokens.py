@@ -6,6 +6,7 @@ import os
 import re
 import zlib
 from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import pytest
@@ -20,18 +21,23 @@ from telemetry_triage.llm.token_rollup import TokenRollup, changes, inserts
 from telemetry_triage.llm.tokens import encoder, tokenizer_path
 
 VOCABULARIES = ("byte_bpe_50k.json", "word_bpe_49k.json")
-TEXTS = [None, "", " ", "a  b\n\n c ", "Ünïcode ßtraße, it's 12 o'clock!", "<|endoftext|> x", "\x1c a\x85 b　", "word " * 5000, "a" * 9000]
+TEXTS = ["One two!! three.\nFour, five###\nSÉ six. seven\n\neight", None, "", " ", "a  b\n\n c ", "Ünïcode ßtraße, it's 12 o'clock!", "<|endoftext|> x", "\x1c a\x85 b　", "word " * 5000, "a" * 9000]
 DOCS = "doc_id long, text string, source string, length long, row string"
 
 
-def plain_ids(name: str, text: str | None) -> list[int]:
+@cache
+def plain_tokenizer(name: str) -> Tokenizer:
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
     tokenizer.encode_special_tokens = True
-    return tokenizer.encode(text or "", add_special_tokens=False).ids
+    return tokenizer
+
+
+def plain_ids(name: str, text: str | None) -> list[int]:
+    return plain_tokenizer(name).encode(text or "", add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("name", VOCABULARIES)
-@given(text=st.text(st.one_of(st.sampled_from(" \n\t.,!'aeiouABCéßÄ1\x1c\x85́"), st.characters(codec="utf-8")), max_size=60))
+@given(text=st.text(st.one_of(st.sampled_from(" \n\t.,!#$'aeiouABCéßÄ1\x1c\x85́"), st.characters(codec="utf-8")), max_size=60))
 @settings(max_examples=300, deadline=None)
 def test_ids_equal_the_tokenizers(name, text):
     assert np.frombuffer(encoder(tokenizer_path(name)).encode(text), "<u4").tolist() == plain_ids(name, text)
