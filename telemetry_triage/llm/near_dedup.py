@@ -6,8 +6,9 @@ of its own. Documents with a long common prefix stand together there, so a
 document's candidates are its neighbours, as far as they share the first hashes.
 Where similar documents crowd, the neighbours share longer prefixes; where they
 are sparse, short ones do. Candidates are confirmed on the full sets. Documents
-already linked no longer count as neighbours, and the walk is repeated until it
-finds no new link, so crowded regions lose none.
+already linked no longer count as neighbours, and every walk sorts by other runs of
+the hashes, so that crowded documents get new neighbours. Once the most alike ones give
+no new link, a walk tests all alike neighbours, and the search ends if that finds none.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetry_triage.llm.components import smallest_reachable
@@ -32,11 +33,15 @@ TREES, DEPTH, SHALLOWEST = 10, 8, 2
 #: Documents are compared with the neighbours in a window of this many; each stands once in
 #: the middle half of a window, and so has a quarter of it on either side.
 WINDOW = 128
-#: Per order and walk, a document's most alike neighbours that are confirmed on full sets.
+#: Per order, a document's most alike neighbours that are confirmed on full sets. After a walk
+#: without new links, all alike neighbours are.
 NEAREST = 4
 #: Share of equal hashes from which neighbours are candidates: four standard errors below 0.8.
 ALIKE = 0.62
 
+#: Hashes by which the orders of one walk start later than those of the walk before.
+TURN = 3
+
 _HASHES = TREES * DEPTH
 _RNG = np.random.default_rng(7)
 _FACTORS = _RNG.integers(1, 1 << 63, _HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -86,8 +91,8 @@ def signatures(docs: DataFrame) -> DataFrame:
 
 
 def _alike_in_window(nodes: np.ndarray, component: np.ndarray, region: np.ndarray,
-                     hashes: np.ndarray, begin: int, end: int) -> set[tuple[int, int]]:
-    """For the documents from ``begin`` to ``end``, their most alike neighbours in the window.
+                     hashes: np.ndarray, begin: int, end: int, count: int) -> set[tuple[int, int]]:
+    """For the documents from ``begin`` to ``end``, their ``count`` most alike neighbours in the window.
 
     Neighbours are of the same region and not yet linked to the document. Only the
     component with fewer documents in the window looks for neighbours in the other.
@@ -100,16 +105,21 @@ def _alike_in_window(nodes: np.ndarray, component: np.ndarray, region: np.ndarra
         equal += hashes[own, k, None] == hashes[None, :, k]
     equal[(region[own, None] != region[None, :]) | (component[own, None] == component[None, :]) |
           (size[own, None] > size[None, :])] = 0
-    nearest = np.argsort(-equal, axis=1, kind="stable")[:, :NEAREST]
+    nearest = np.argsort(-equal, axis=1, kind="stable")[:, :count]
     at, rank = np.nonzero(np.take_along_axis(equal, nearest, 1) >= ALIKE * hashes.shape[1])
     a, b = nodes[own][at], nodes[nearest[at, rank]]
     return set(zip(np.minimum(a, b).tolist(), np.maximum(a, b).tolist()))
 
 
-def neighbours(signed: DataFrame) -> DataFrame:
+def _path(turn: int, hashes: int) -> Column:
+    """The first ``hashes`` of a row's signature for its ``tree``, in the given walk."""
+    start = (F.col("tree") * DEPTH + turn * TURN) % _HASHES
+    return F.substring(F.concat("signature", "signature"), start * 4 + 1, F.lit(hashes * 4))
+
+
+def neighbours(signed: DataFrame, turn: int = 0, count: int = NEAREST) -> DataFrame:
     """Candidate pairs a < b from all sorted orders of ``signed`` (node, component, signature)."""
-    size, shallow = DEPTH * 4, SHALLOWEST * 4
-    first = F.substring("signature", F.col("tree") * size + 1, F.lit(shallow))
+    first = _path(turn, SHALLOWEST)
     orders = signed.select("node", "component", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias(
         "tree")).select("node", "component", "tree", F.xxhash64("tree", first).alias("region"))
     crowded = orders.groupBy("region").agg(
@@ -123,11 +133,11 @@ def neighbours(signed: DataFrame) -> DataFrame:
             waiting = rows if waiting is None else tuple(map(np.concatenate, zip(waiting, rows)))
             found: set[tuple[int, int]] = set()
             while len(waiting[0]) >= WINDOW:
-                found |= _alike_in_window(*(w[:WINDOW] for w in waiting), begin, 3 * quarter)
+                found |= _alike_in_window(*(w[:WINDOW] for w in waiting), begin, 3 * quarter, count)
                 waiting, begin = tuple(w[2 * quarter:] for w in waiting), quarter
             yield pairs(found)
         if waiting is not None and len(waiting[0]) > begin:
-            yield pairs(_alike_in_window(*waiting, begin, len(waiting[0])))
+            yield pairs(_alike_in_window(*waiting, begin, len(waiting[0]), count))
 
     def pairs(found: set[tuple[int, int]]) -> pa.RecordBatch:
         a, b = zip(*found) if found else ((), ())
@@ -135,7 +145,7 @@ def neighbours(signed: DataFrame) -> DataFrame:
 
     # The node is part of the order, so that even equal signatures spread over tasks.
     near = orders.join(crowded, "region", "left_semi").select("node", "tree", "region").join(signed, "node").withColumn(
-        "path", F.substring("signature", F.col("tree") * size + 1, F.lit(size)))
+        "path", _path(turn, DEPTH))
     ordered = near.repartitionByRange("tree", "path", "node").sortWithinPartitions("tree", "path", "node")
     return ordered.select("node", "component", "region", "signature").mapInArrow(walk, "a long, b long").distinct()
 
@@ -164,9 +174,9 @@ def _word_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
 def link_nodes(docs: DataFrame, nodes: DataFrame, work: Workspace) -> DataFrame:
     """Add to ``nodes`` (node, signature) the ``component`` that its links lead to."""
     nodes, tested = nodes.withColumn("component", F.col("node")), None
-    turn = 0
+    turn, count = 0, NEAREST
     while True:
-        pairs = neighbours(nodes)
+        pairs = neighbours(nodes, turn, count)
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = work.store(pairs, f"pairs-{turn}")
@@ -174,16 +184,20 @@ def link_nodes(docs: DataFrame, nodes: DataFrame, work: Workspace) -> DataFrame:
         sets = work.store(_word_sets(docs, wanted), f"sets-{turn}")
         links = work.store(confirmed(pairs, sets), f"links-{turn}")
         work.drop(f"sets-{turn}")
+        tested = pairs if tested is None else tested.union(pairs)
+        turn += 1
         if links.isEmpty():
-            return nodes
+            if count == WINDOW:
+                return nodes
+            count = WINDOW
+            continue
+        count = NEAREST
         of = nodes.select("node", "component")
         merged = links.join(of.toDF("a", "ca"), "a").join(of.toDF("b", "cb"), "b").select(
             F.col("ca").alias("a"), F.col("cb").alias("b"))
         smallest = smallest_reachable(merged, work, f"component-{turn}").toDF("component", "smallest")
         nodes = work.store(nodes.join(smallest, "component", "left").select(
             "node", "signature", F.coalesce("smallest", "component").alias("component")), f"nodes-{turn}")
-        tested = pairs if tested is None else tested.union(pairs)
-        turn += 1
 
 
 def near_copies(docs: DataFrame, work: Workspace) -> DataFrame:
