@@ -107,3 +107,29 @@ def ordered_index(df: DataFrame, order_col: str, index_col: str = "idx",
     return (ranked.join(offsets, "_range")
             .withColumn(index_col, F.col("_start") + F.col("_rn") - F.lit(1))
             .drop("_range", "_rn", "_start"))
+
+
+def running_totals(df: DataFrame, group: str, order: Column, totals: dict[str, str],
+                   slices: int | None = None) -> DataFrame:
+    """Add running sums within each ``group``, in ``order``, without a task per group.
+
+    ``totals`` maps a new column to the column it sums; a row's sum includes the
+    row. Rows must be unique in (group, order). They are range-partitioned on
+    both, so a large group spans many ranges; each range adds the group's sums
+    over the earlier ranges, which come from one small row per range and group.
+    """
+    n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ensure_context_checkpoint(df.sparkSession)
+    # Bounds are sampled anew for every run of the plan; both uses below need the same ones.
+    ranged = df.repartitionByRange(n, F.col(group), order).withColumn(
+        "_range", F.spark_partition_id()).checkpoint()
+    sums = ranged.groupBy(group, "_range").agg(*[F.sum(c).alias(f"_{c}") for c in totals.values()])
+    earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = sums.select(group, "_range", *[
+        F.coalesce(F.sum(f"_{c}").over(earlier), F.lit(0)).alias(f"_before_{c}") for c in totals.values()])
+    within = Window.partitionBy(group, "_range").orderBy(order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    summed = ranged.withColumns({name: F.sum(c).over(within) for name, c in totals.items()})
+    joined = summed.join(before, [group, "_range"])
+    return joined.select(*df.columns, *[
+        (F.col(name) + F.col(f"_before_{c}")).alias(name) for name, c in totals.items()])
