@@ -31,7 +31,7 @@ def quarantine_bad_packets(spark: SparkSession, tables_dir: str,
     return spark.read.parquet(out_dir)
 
 
-_FIELDS_SQL = """regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)"""
+_FIELDS_SQL = """regexp_extract_all(',' || line, ',((?:[^",]|"[^"]*(?:"|$))*)', 1)"""
 _UNQUOTE_SQL = """CASE WHEN regexp_matches(v, '^"(?s:.*)"$') AND length(v) >= 2
                   THEN replace(v[2:length(v) - 1], '""', '"') ELSE v END"""
 

@@ -32,6 +32,8 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # A key repeated in an object inside a series keeps its last value.
+        "spark.sql.variant.allowDuplicateKeys": "true",
         "spark.ui.enabled": "false",
         # Iterative fits checkpoint often; files of checkpoints no longer in use are deleted.
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -7,6 +7,7 @@ import os
 import pytest
 from oracle_check import assert_same
 
+from telemetry_triage.functions.packets import field_values
 from telemetry_triage.operators import packets as P
 from telemetry_triage.plans import packets as PP
 from telemetry_triage.sources.packets import read_packet_files
@@ -78,3 +79,11 @@ def test_read_packet_files_numbers_lines(spark, scratch):
         ("landing/dt=2026-05-01/pkt_2_1.csv", 2, "short,1"),
     ]
     assert all(r.file_mtime is not None for r in lines)
+
+
+def test_quotes_that_open_in_mid_field_or_never_close(spark):
+    # Lines made up for the test.
+    lines = ['a"x,y"b,2', 'a,"b,c,d', ',', '"a""b,",c', 'p,"q"r,s']
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string")
+    found = {r.i: r.v for r in df.select("i", field_values("line").alias("v")).collect()}
+    assert found == {0: ['a"x,y"b', "2"], 1: ["a", '"b,c,d'], 2: ["", ""], 3: ['a"b,', "c"], 4: ["p", '"q"r', "s"]}

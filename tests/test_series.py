@@ -110,3 +110,14 @@ def test_width_defaults(spark):
         docs = spark.createDataFrame([(1, "malware", "m.json", body)],
                                      "doc_id long, source string, path string, body string")
         assert SR.width_from_docs(docs) == 12
+
+
+def test_text_after_the_document_and_repeated_keys(spark):
+    row = "[" + ",".join(["1"] * 12) + "]"
+    bodies = [f'{{"a": [{row}]}} tail', f'{{"a": [{row}]}}]', f'{{"a": [{row}]}},{{}}', f' {{"a": [{row}]}}\n',
+              f'{{"a": [{row}], "b": 1, "a": [{row}, {row}], "b": [{row}]}}', f'{{"a": [{row}], "b": {{"x": 1, "x": 2}}}}']
+    docs = spark.createDataFrame([(i, "malware", b) for i, b in enumerate(bodies)], "doc_id long, source string, body string")
+    rows = SR.convert_series(docs, 12).groupBy("doc_id", "hash").count().collect()
+    assert {tuple(r) for r in rows} == {(3, "a", 1), (4, "a", 2), (4, "b", 1), (5, "a", 1)}
+    rejects = {(r.doc_id, r.hash, r.reason) for r in SR.conversion_rejects(docs, 12).collect()}
+    assert rejects == {(0, None, "bad_document"), (1, None, "bad_document"), (2, None, "bad_document"), (5, "b", "not_a_list")}
