@@ -85,23 +85,39 @@ def chunks(docs: DataFrame) -> DataFrame:
 def repeated_spans(docs: DataFrame, work: Workspace, span_bytes: int = SPAN_BYTES) -> DataFrame:
     """Spans of text that also occur in other documents.
 
-    One row per span of at least ``span_bytes`` bytes: doc_id, begin and end in
-    the UTF-8 text, copies (the most places that a chunk of it occurs in),
-    first_doc_id (the smallest doc_id among those with a part of it), and
-    repeated: false in that document, whose text stays, and true elsewhere.
-    Documents without such a span have no row, nor have null or empty texts and
-    rows without doc_id. Rows that repeat a doc_id count as one document.
+    Shared chunks that follow each other make up a stretch. A stretch of at least
+    ``span_bytes`` bytes is cut into spans that occur in an earlier document and
+    spans that do not, so every text stays in the first document that has it. An
+    earlier text shorter than ``span_bytes`` is no span of its own and stays too.
+
+    One row per span: doc_id, begin and end in the UTF-8 text, copies (the most
+    places that a chunk of it occurs in), first_doc_id (the smallest doc_id among
+    those with a part of it; for a span that stays, its own), and repeated: whether
+    it occurs in an earlier document. Documents without such a stretch have no
+    row, nor have null or empty texts and rows without doc_id. Rows that repeat a
+    doc_id count as one document.
     """
     pieces = work.store(chunks(docs), "chunks")
     shared = pieces.groupBy("digest").agg(
         F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("copies")).where("first < last")
-    found = pieces.join(shared.drop("last"), "digest")
+    found = pieces.join(shared.drop("last"), "digest").withColumn("repeated", F.col("doc_id") != F.col("first"))
     in_text = Window.partitionBy("doc_id").orderBy("begin", "end")
-    starts = F.coalesce(F.col("begin") > F.lag("end").over(in_text), F.lit(True)).cast("int")
-    spans = found.withColumn("starts", starts).withColumn("span", F.sum("starts").over(in_text)).groupBy("doc_id", "span").agg(
-        F.min("begin").alias("begin"), F.max("end").alias("end"), F.max("copies").alias("copies"), F.min("first").alias("first_doc_id"))
-    return spans.where(F.col("end") - F.col("begin") >= span_bytes).select(
-        "doc_id", "begin", "end", "copies", "first_doc_id", (F.col("doc_id") != F.col("first_doc_id")).alias("repeated"))
+    apart = F.coalesce(F.col("begin") > F.lag("end").over(in_text), F.lit(True))
+    changed = F.coalesce(F.col("repeated") != F.lag("repeated").over(in_text), F.lit(True))
+    runs = found.withColumn("apart", apart.cast("int")).withColumn("starts", (apart | changed).cast("int")).withColumn(
+        "stretch", F.sum("apart").over(in_text)).withColumn("run", F.sum("starts").over(in_text)).groupBy(
+        "doc_id", "stretch", "run", "repeated").agg(
+        F.min("begin").alias("begin"), F.max("end").alias("end"), F.max("copies").alias("copies"), F.min("first").alias("first"))
+    of_stretch = Window.partitionBy("doc_id", "stretch")
+    in_stretch = of_stretch.orderBy("run")
+    long_enough = runs.withColumn("bytes", F.max("end").over(of_stretch) - F.min("begin").over(of_stretch)).where(
+        F.col("bytes") >= span_bytes).withColumn("repeated", F.col("repeated") & (F.col("end") - F.col("begin") >= span_bytes))
+    starts = F.coalesce(F.col("repeated") != F.lag("repeated").over(in_stretch), F.lit(True)).cast("int")
+    spans = long_enough.withColumn("starts", starts).withColumn("span", F.sum("starts").over(in_stretch)).groupBy(
+        "doc_id", "stretch", "span", "repeated").agg(
+        F.min("begin").alias("begin"), F.max("end").alias("end"), F.max("copies").alias("copies"), F.min("first").alias("first"))
+    return spans.select("doc_id", "begin", "end", "copies", F.when(F.col("repeated"), F.col("first")).otherwise(
+        F.col("doc_id")).alias("first_doc_id"), "repeated")
 
 
 def find_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -94,6 +94,19 @@ def test_repeated_passages_are_found_and_clean_texts_left_alone(spark):
         assert any(span in text for i, text in rows[:20] if i != r.doc_id)
 
 
+def test_a_shared_phrase_leaves_copied_texts_in_their_first_document(spark):
+    phrase, earlier, copied, more = prose(50, 12), prose(51, 60), prose(52, 150), prose(53, 150)
+    rows = [(1, f"{prose(1, 50)} {phrase} {prose(2, 50)} {earlier} {prose(3, 50)}")]
+    rows += [(i, f"{copied} {phrase} {more} {earlier} {copied[::-1]}") for i in (2, 3)]
+    found = repeated_spans(table(spark, rows), Workspace(spark, "test")).collect()
+    text = rows[1][1]
+    repeated = {i: "".join(text[r.begin:r.end] for r in sorted(found, key=lambda r: r.begin) if r.doc_id == i and r.repeated)
+                for i in (2, 3)}
+    assert repeated[3] == text  # ASCII, so bytes are letters
+    assert len(earlier) / 2 < len(repeated[2]) < len(earlier) + 40 and repeated[2][40:-40] in earlier
+    assert all(r.repeated == (r.doc_id != r.first_doc_id) for r in found)
+
+
 def test_cuts_do_not_move_with_inserted_text():
     data = prose(5, 3000).encode()
     plain, moved = cut_positions(data), cut_positions(b"inserted " + data)
