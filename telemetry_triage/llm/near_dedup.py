@@ -7,8 +7,12 @@ document's candidates are its neighbours, as far as they share the first hashes.
 Where similar documents crowd, the neighbours share longer prefixes; where they
 are sparse, short ones do. Candidates are confirmed on the full sets. Documents
 already linked no longer count as neighbours, and every walk sorts by other runs of
-the hashes, so that crowded documents get new neighbours. Once the most alike ones give
-no new link, a walk tests all alike neighbours, and the search ends if that finds none.
+the hashes, so that crowded documents get new neighbours. The walks end when one gives
+no new link.
+
+In a crowd, neighbours can still miss each other. So all documents that share first
+hashes with one not linked to them are joined exactly at the end: two similar sets share
+one of their rarest runs, and every pair that does is confirmed.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telemetry_triage.llm.components import smallest_reachable
@@ -33,8 +37,7 @@ TREES, DEPTH, SHALLOWEST = 10, 8, 2
 #: Documents are compared with the neighbours in a window of this many; each stands once in
 #: the middle half of a window, and so has a quarter of it on either side.
 WINDOW = 128
-#: Per order, a document's most alike neighbours that are confirmed on full sets. After a walk
-#: without new links, all alike neighbours are.
+#: Per order, a document's most alike neighbours that are confirmed on full sets.
 NEAREST = 4
 #: Share of equal hashes from which neighbours are candidates: four standard errors below 0.8.
 ALIKE = 0.62
@@ -117,14 +120,19 @@ def _path(turn: int, hashes: int) -> Column:
     return F.substring(F.concat("signature", "signature"), start * 4 + 1, F.lit(hashes * 4))
 
 
-def neighbours(signed: DataFrame, turn: int = 0, count: int = NEAREST) -> DataFrame:
-    """Candidate pairs a < b from all sorted orders of ``signed`` (node, component, signature)."""
+def _regions(signed: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
+    """The region of each document in every order, and the regions whose documents are not all linked."""
     first = _path(turn, SHALLOWEST)
     orders = signed.select("node", "component", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias(
         "tree")).select("node", "component", "tree", F.xxhash64("tree", first).alias("region"))
-    crowded = orders.groupBy("region").agg(
+    return orders, orders.groupBy("region").agg(
         F.min("component").alias("first"), F.max("component").alias("last")).where("first < last").select("region")
 
+
+def neighbours(signed: DataFrame, turn: int = 0) -> DataFrame:
+    """Candidate pairs a < b from all sorted orders of ``signed`` (node, component, signature)."""
+    orders, crowded = _regions(signed, turn)
+
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, begin, quarter = None, 0, WINDOW // 4
         for batch in batches:
@@ -133,11 +141,11 @@ def neighbours(signed: DataFrame, turn: int = 0, count: int = NEAREST) -> DataFr
             waiting = rows if waiting is None else tuple(map(np.concatenate, zip(waiting, rows)))
             found: set[tuple[int, int]] = set()
             while len(waiting[0]) >= WINDOW:
-                found |= _alike_in_window(*(w[:WINDOW] for w in waiting), begin, 3 * quarter, count)
+                found |= _alike_in_window(*(w[:WINDOW] for w in waiting), begin, 3 * quarter, NEAREST)
                 waiting, begin = tuple(w[2 * quarter:] for w in waiting), quarter
             yield pairs(found)
         if waiting is not None and len(waiting[0]) > begin:
-            yield pairs(_alike_in_window(*waiting, begin, len(waiting[0]), count))
+            yield pairs(_alike_in_window(*waiting, begin, len(waiting[0]), NEAREST))
 
     def pairs(found: set[tuple[int, int]]) -> pa.RecordBatch:
         a, b = zip(*found) if found else ((), ())
@@ -150,6 +158,38 @@ def neighbours(signed: DataFrame, turn: int = 0, count: int = NEAREST) -> DataFr
     return ordered.select("node", "component", "region", "signature").mapInArrow(walk, "a long, b long").distinct()
 
 
+def crowded_nodes(signed: DataFrame, turn: int) -> DataFrame:
+    """The documents (node) that share a region with one not linked to them."""
+    orders, crowded = _regions(signed, turn)
+    return orders.join(crowded, "region", "left_semi").select("node").distinct()
+
+
+def pairs_by_rare_shingles(sets: DataFrame, work: Workspace) -> DataFrame:
+    """All pairs a < b of ``sets`` (node, component, shingles) that may be similar and are not linked.
+
+    Shingles are ordered by how many documents have them; those of one component
+    alone come first, as they are common to no pair. From the first common shingle
+    of a pair on, both sets must have as many left as the pair needs in common. So
+    documents that differ in too many shingles meet nowhere, however many they are.
+    """
+    held = sets.select("node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    common = held.groupBy("shingle").agg(
+        F.min("component").alias("first"), F.max("component").alias("last"), F.count(F.lit(1)).alias("n")).where("first < last")
+    # The rank from the end is the number of shingles left, with the one itself.
+    left = F.row_number().over(Window.partitionBy("node").orderBy(F.col("n").desc(), F.col("shingle").desc()))
+    rare = work.store(held.join(common.select("shingle", "n"), "shingle").withColumn("left", left).where(
+        100 * F.col("left") >= SIMILARITY_PERCENT * F.col("size")).drop("n"), "rare")
+    # Rows outside a shingle's largest component meet all others, so that linked documents cost no comparisons.
+    main = rare.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("shingle").agg(
+        F.max(F.struct("n", "component"))["component"].alias("main"), F.count(F.lit(1)).alias("components")).where(
+        "components > 1").drop("components")
+    met = rare.join(main, "shingle")
+    x, y = met.where("component != main").alias("x"), met.alias("y")
+    enough = (100 + SIMILARITY_PERCENT) * F.least("x.left", "y.left") >= SIMILARITY_PERCENT * (F.col("x.size") + F.col("y.size"))
+    return x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component")) & enough).select(
+        F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose full sets (node, shingles) reach the similarity."""
     both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a").join(
@@ -171,12 +211,31 @@ def _word_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     return texts.join(nodes, "node", "left_semi").mapInArrow(shingle, "node long, shingles array<long>")
 
 
+def _merge_linked(nodes: DataFrame, links: DataFrame, work: Workspace, turn: int) -> DataFrame:
+    """``nodes`` with the components that ``links`` connect made one."""
+    of = nodes.select("node", "component")
+    merged = links.join(of.toDF("a", "ca"), "a").join(of.toDF("b", "cb"), "b").select(
+        F.col("ca").alias("a"), F.col("cb").alias("b"))
+    smallest = smallest_reachable(merged, work, f"component-{turn}").toDF("component", "smallest")
+    return work.store(nodes.join(smallest, "component", "left").select(
+        "node", "signature", F.coalesce("smallest", "component").alias("component")), f"nodes-{turn}")
+
+
+def link_crowded(docs: DataFrame, nodes: DataFrame, work: Workspace, turn: int) -> DataFrame:
+    """Add all links among the documents that crowd in the orders of the last walk, ``turn``."""
+    sets = work.store(_word_sets(docs, work.store(crowded_nodes(nodes, turn), "crowded")), "crowded-sets")
+    pairs = work.store(pairs_by_rare_shingles(sets.join(nodes.select("node", "component"), "node"), work), "crowded-pairs")
+    links = work.store(confirmed(pairs, sets), "crowded-links")
+    work.drop("crowded-sets")
+    return nodes if links.isEmpty() else _merge_linked(nodes, links, work, turn + 1)
+
+
 def link_nodes(docs: DataFrame, nodes: DataFrame, work: Workspace) -> DataFrame:
     """Add to ``nodes`` (node, signature) the ``component`` that its links lead to."""
     nodes, tested = nodes.withColumn("component", F.col("node")), None
-    turn, count = 0, NEAREST
+    turn = 0
     while True:
-        pairs = neighbours(nodes, turn, count)
+        pairs = neighbours(nodes, turn)
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = work.store(pairs, f"pairs-{turn}")
@@ -187,17 +246,8 @@ def link_nodes(docs: DataFrame, nodes: DataFrame, work: Workspace) -> DataFrame:
         tested = pairs if tested is None else tested.union(pairs)
         turn += 1
         if links.isEmpty():
-            if count == WINDOW:
-                return nodes
-            count = WINDOW
-            continue
-        count = NEAREST
-        of = nodes.select("node", "component")
-        merged = links.join(of.toDF("a", "ca"), "a").join(of.toDF("b", "cb"), "b").select(
-            F.col("ca").alias("a"), F.col("cb").alias("b"))
-        smallest = smallest_reachable(merged, work, f"component-{turn}").toDF("component", "smallest")
-        nodes = work.store(nodes.join(smallest, "component", "left").select(
-            "node", "signature", F.coalesce("smallest", "component").alias("component")), f"nodes-{turn}")
+            return link_crowded(docs, nodes, work, turn - 1)
+        nodes = _merge_linked(nodes, links, work, turn)
 
 
 def near_copies(docs: DataFrame, work: Workspace) -> DataFrame:

@@ -8,10 +8,12 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from telemetry_triage.llm.exact_dedup import CountingQuotientFilter, exact_copies
 from telemetry_triage.llm.fingerprints import compare_with_edits, paragraph_sums
-from telemetry_triage.llm.near_dedup import near_copies
+from telemetry_triage.llm.near_dedup import (confirmed, link_crowded, near_copies, pairs_by_rare_shingles, shingle_hashes,
+                                             signatures)
 from telemetry_triage.llm.passages import cut_positions, repeated_spans
 from telemetry_triage.llm.staging import Workspace
 
@@ -81,6 +83,29 @@ def test_near_copies_match_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_a_link_in_a_crowd_of_almost_similar_texts_is_found(spark):
+    def text(seed, edits):  # each edit changes four runs of one made-up template
+        words = prose(70, 400).split()
+        for k in random.Random(seed).sample(range(0, 400, 4), edits):
+            words[k + 2] = f"w{seed}x{k}"
+        return words
+
+    rows = [(i, text(i, 14)) for i in range(1500)]
+    rows += [(5000, text(5000, 14)), (5001, text(5000, 14))]
+    for k in range(3, 400, 40):  # ten more edits on one side leave the two above 0.8
+        rows[-1][1][k] = f"other{k}"
+    rows = [(i, " ".join(t)) for i, t in rows]
+    sets = spark.createDataFrame([(i, i, shingle_hashes(t).view(np.int64).tolist()) for i, t in rows],
+                                 "node long, component long, shingles array<long>")
+    pairs = pairs_by_rare_shingles(sets, Workspace(spark, "test"))
+    assert {tuple(r) for r in confirmed(pairs, sets).collect()} == {(5000, 5001)}
+    assert pairs.count() < len(rows)
+    # Neighbours in the orders are left out here: the crowd is linked by its rare runs alone.
+    signed = signatures(table(spark, rows)).select(F.col("doc_id").alias("node"), "signature", F.col("doc_id").alias("component"))
+    linked = link_crowded(table(spark, rows), signed, Workspace(spark, "test"), 0)
+    assert [tuple(r) for r in linked.where("node != component").select("node", "component").collect()] == [(5001, 5000)]
+
+
 def test_repeated_passages_are_found_and_clean_texts_left_alone(spark):
     passage = prose(99, 60)
     rows = [(i, f"{prose(i, 40 + i)} {passage} {prose(100 + i, 80)}") for i in range(20)]
