@@ -21,7 +21,6 @@ LANES = 64
 #: text itself sets their ends, so an edit changes only the phrases that it touches.
 PHRASE_END = r"(?<=[\p{Punct}st]|[^\p{ASCII}])\s+"
 LOW_HALF = 0xFFFFFFFF
-NO_DOC_ID = -(1 << 63)
 
 
 def paragraph_sums(texts: DataFrame, *keys: str) -> DataFrame:
@@ -76,51 +75,58 @@ def likeness(a: str, b: str) -> Column:
     return F.when(same, 1.0).when(size == 0, 0.0).otherwise(F.greatest(F.lit(0.0), 1 - apart / size))
 
 
-def following_ids(ids: DataFrame, work: Workspace) -> DataFrame:
-    """Each distinct ``doc_id`` with the next larger one; after the last comes the first.
+def following_rows(rows: DataFrame, work: Workspace) -> DataFrame:
+    """Add to ``rows`` (doc_id, row, ...) the row's ``place`` and ``next``, the row and place of the one after.
 
-    Ids are sorted in ranges; one row per range carries its first id over to
-    the range before.
+    Rows are ordered by doc_id, null first, then by ``row``; after the last comes
+    the first. They are sorted in ranges; one row per range carries its first row
+    over to the range before.
     """
-    ranged = work.store(ids.distinct().repartitionByRange("doc_id").withColumn("range", F.spark_partition_id()), "ids")
-    first = ranged.groupBy("range").agg(F.min("doc_id").alias("first"))
-    by_range = Window.orderBy("range")
-    after = first.select("range", F.coalesce(F.lead("first").over(by_range), F.min("first").over(
+    ranged = work.store(rows.repartitionByRange("doc_id", "row").withColumn("range", F.spark_partition_id()), "ids")
+    in_range = Window.partitionBy("range").orderBy("doc_id", "row")
+    placed = ranged.withColumn("place", F.shiftleft(F.col("range").cast("long"), 40) + F.row_number().over(in_range))
+    here = F.struct("row", "place")
+    first = placed.groupBy("range").agg(F.min_by(here, "place").alias("first"))
+    after = first.select("range", F.coalesce(F.lead("first").over(Window.orderBy("range")), F.min_by("first", "range").over(
         Window.partitionBy())).alias("after"))
-    within = F.lead("doc_id").over(Window.partitionBy("range").orderBy("doc_id"))
-    return ranged.withColumn("within", within).join(after, "range").select(
-        "doc_id", F.coalesce("within", "after").alias("next_id"))
+    return placed.withColumn("within", F.lead(here).over(in_range)).join(after, "range").select(
+        *rows.columns, "place", F.coalesce("within", "after").alias("next"))
 
 
-def compare_with_edits(docs: DataFrame, work: Workspace) -> DataFrame:
+def compare_with_edits(docs: DataFrame, work: Workspace, row: Column | None = None) -> DataFrame:
     """Fingerprint every document and an edited version of it.
 
     The edit replaces the last quarter of a text by as many characters from the
-    beginning of the next document. One row per doc_id: n_chars, edited_sha256,
-    fingerprint, edited_fingerprint, near_edited and near_next. A null text
-    counts as empty. Of rows that repeat a doc_id, the greatest text counts; a
-    null doc_id comes before all others.
+    beginning of the next document. One row per row of ``docs``: doc_id, n_chars,
+    edited_sha256, fingerprint, edited_fingerprint, near_edited and near_next. A
+    null text counts as empty. Rows that repeat a doc_id follow each other by
+    ``row``, a column of ``docs`` that tells rows apart and is the same on every
+    reading; without it, the rows are numbered and stored first. A null doc_id
+    comes before all others.
     """
-    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_DOC_ID)).alias("doc_id"),
-                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    order = work.store(following_ids(texts.select("doc_id"), work), "order")
-    texts = texts.groupBy("doc_id").agg(F.max("text").alias("text"))
+    if row is None:
+        docs = work.store(docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")), "rows")
+        row = F.col("row")
+    rows = docs.select(row.alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
+                       F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     quarter = F.floor(F.length("text") / 4).cast("int")
-    wanted = texts.select("doc_id", quarter.alias("wanted")).join(order, "doc_id")
-    wanted = work.store(wanted, "wanted")
-    ends = wanted.withColumnRenamed("doc_id", "edited_id").join(texts, F.col("next_id") == F.col("doc_id")).select(
-        F.col("edited_id").alias("doc_id"), "next_id", F.substring("text", F.lit(1), F.col("wanted")).alias("end"))
-    both = texts.join(ends, "doc_id").select("doc_id", "next_id", "text", F.concat(F.substring(
-        "text", F.lit(1), F.length("text") - quarter), "end").alias("edited"))
-    versions = both.select("doc_id", "next_id", F.length("text").cast("long").alias("n_chars"), F.sha2(
+    order = work.store(following_rows(rows.select("doc_id", "row", quarter.alias("wanted")), work), "order")
+    texts = rows.select("row", "text")
+    ends = order.select(F.col("row").alias("edited_row"), "wanted", F.col("next.row").alias("row")).join(texts, "row").select(
+        F.col("edited_row").alias("row"), F.substring("text", F.lit(1), F.col("wanted")).alias("end"))
+    both = texts.join(ends, "row").join(order, "row").select(
+        "doc_id", "place", F.col("next.place").alias("next_place"), "text", F.concat(F.substring(
+            "text", F.lit(1), F.length("text") - quarter), "end").alias("edited"))
+    versions = both.select("doc_id", "place", "next_place", F.length("text").cast("long").alias("n_chars"), F.sha2(
         "edited", 256).alias("edited_sha256"), F.inline(F.array(F.struct(F.lit(False).alias("is_edit"), "text"), F.struct(
             F.lit(True).alias("is_edit"), F.col("edited").alias("text")))))
-    sums = work.store(paragraph_sums(versions, "doc_id", "next_id", "n_chars", "edited_sha256", "is_edit"), "sums")
+    sums = work.store(paragraph_sums(
+        versions, "place", "next_place", "doc_id", "n_chars", "edited_sha256", "is_edit"), "sums")
     own, edited = sums.where(~F.col("is_edit")).alias("own"), sums.where("is_edit").alias("edited")
     following = sums.where(~F.col("is_edit")).alias("following")
-    return own.join(edited, F.col("own.doc_id") == F.col("edited.doc_id")).join(
-        following, F.col("own.next_id") == F.col("following.doc_id")).select(
-        F.nullif("own.doc_id", F.lit(NO_DOC_ID)).alias("doc_id"), "own.n_chars", "own.edited_sha256",
+    return own.join(edited, F.col("own.place") == F.col("edited.place")).join(
+        following, F.col("own.next_place") == F.col("following.place")).select(
+        "own.doc_id", "own.n_chars", "own.edited_sha256",
         *[fingerprint_text(*(F.col(f"{side}.{c}") for c in ("phrases", "exact", "lanes"))).alias(name)
           for side, name in (("own", "fingerprint"), ("edited", "edited_fingerprint"))],
         likeness("own", "edited").alias("near_edited"), likeness("own", "following").alias("near_next"))
@@ -128,4 +134,5 @@ def compare_with_edits(docs: DataFrame, work: Workspace) -> DataFrame:
 
 def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of all documents, compared with edits and neighbours."""
-    return compare_with_edits(read_table(spark, tables_dir, "documents"), Workspace(spark, "fingerprints"))
+    place_in_files = F.struct("_metadata.file_path", "_metadata.row_index")
+    return compare_with_edits(read_table(spark, tables_dir, "documents"), Workspace(spark, "fingerprints"), place_in_files)

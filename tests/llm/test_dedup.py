@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from telemetry_triage.llm.exact_dedup import CountingQuotientFilter, exact_copies
-from telemetry_triage.llm.fingerprints import compare_with_edits, paragraph_sums
+from telemetry_triage.llm.fingerprints import compare_with_edits, fingerprint_documents, paragraph_sums
 from telemetry_triage.llm.near_dedup import (confirmed, link_crowded, near_copies, pairs_by_rare_shingles, shingle_hashes,
                                              signatures)
 from telemetry_triage.llm.passages import cut_positions, repeated_spans
@@ -161,6 +161,21 @@ def test_edits_are_compared(spark):
     assert got[1].near_edited > 0.5 > got[1].near_next and got[5].near_edited == 1.0
 
 
+@pytest.mark.parametrize("stored", [False, True])
+def test_every_row_is_fingerprinted_even_without_its_own_id(spark, scratch, stored):
+    rows = [(4, prose(1, 90)), (None, prose(2, 80)), (4, prose(3, 70)), (None, prose(4, 60)), (4, prose(1, 90)), (2, None)]
+    if stored:
+        table(spark, rows).coalesce(1).write.parquet(f"{scratch}/documents.parquet")
+        found = fingerprint_documents(spark, scratch)
+    else:
+        found = compare_with_edits(table(spark, rows), Workspace(spark, "test"))
+    ordered, want = sorted(((i, t or "") for i, t in rows), key=lambda r: -1 if r[0] is None else r[0]), []
+    for (i, text), (_, after) in zip(ordered, ordered[1:] + ordered[:1]):
+        k = len(text) // 4
+        want.append((i, len(text), hashlib.sha256((text[:len(text) - k] + after[:k]).encode()).hexdigest()))
+    assert sorted(((r.doc_id, r.n_chars, r.edited_sha256) for r in found.collect()), key=str) == sorted(want, key=str)
+
+
 @pytest.mark.parametrize("job", [exact_copies, near_copies, repeated_spans, compare_with_edits])
 def test_no_rows_give_no_rows(spark, job):
     assert job(table(spark, []), Workspace(spark, "test")).count() == 0
