@@ -7,7 +7,7 @@ Every stage works on all that the one before kept, read back from storage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetry_triage.llm.exact_dedup import exact_copies
@@ -20,45 +20,65 @@ from telemetry_triage.llm.tokens import tokenizer_path
 from telemetry_triage.sources.tables import read_table
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose doc_id is in ``dropped``."""
-    dropped = dropped.select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped, F.equal_null(docs["doc_id"], dropped["dropped_id"]), "left_anti")
+#: Numbers the rows within a stage, as a doc_id may be missing or repeated.
+ROW = "corpus_row_number"
+
+
+def _numbered(docs: DataFrame, work: Workspace) -> DataFrame:
+    """``docs`` stored with a number per row, by which the stage carries its decisions."""
+    return work.store(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+
+
+def _by_row(rows: DataFrame) -> DataFrame:
+    """The texts with their row numbers in place of doc_id."""
+    return rows.select(F.col(ROW).alias("doc_id"), "text")
+
+
+def _one_per_group(rows: DataFrame, groups: DataFrame, first: Column, work: Workspace) -> DataFrame:
+    """``rows`` with only the one of each group (row number, group) that is smallest by ``first``."""
+    grouped = rows.select(ROW, first.alias("first")).join(groups.toDF(ROW, "group"), ROW)
+    kept = grouped.groupBy("group").agg(F.min(F.struct("first", ROW))[ROW].alias(ROW)).select(ROW)
+    return rows.join(work.store(kept, "kept"), ROW, "left_semi").select(*[c for c in rows.columns if c != ROW])
 
 
 def keep_recognised_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without any letters, null and empty texts among them."""
-    labels = label_languages(docs, fit_languages(docs))
-    rejected = labels.where(F.col("lang_pred") == UNDETERMINED).select("doc_id")
-    return _without(docs, Workspace(spark, "languages").store(rejected, "rejected"))
+    work = Workspace(spark, "languages")
+    rows = _numbered(docs, work)
+    labels = label_languages(_by_row(rows), fit_languages(docs))
+    rejected = labels.where(F.col("lang_pred") == UNDETERMINED).select(F.col("doc_id").alias(ROW))
+    return rows.join(work.store(rejected, "rejected"), ROW, "left_anti").drop(ROW)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the largest doc_id of each group of equal texts."""
+    """Keep one row of each group of equal texts, that with the largest doc_id."""
     work = Workspace(spark, "exact-copies")
-    return _without(docs, work.store(exact_copies(docs, work).where("not kept").select("doc_id"), "dropped"))
+    rows = _numbered(docs, work)
+    groups = exact_copies(_by_row(rows), work).select("doc_id", "keep_id")
+    return _one_per_group(rows, groups, F.struct(F.col("doc_id").isNull(), -F.col("doc_id").cast("decimal(20)")), work)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest doc_id of each group of linked texts."""
+    """Keep one row of each group of linked texts, that with the smallest doc_id."""
     work = Workspace(spark, "near-copies")
-    return _without(docs, work.store(near_copies(docs, work).where("not kept").select("doc_id"), "dropped"))
+    rows = _numbered(docs, work)
+    groups = near_copies(_by_row(rows), work).select("doc_id", "component_id")
+    return _one_per_group(rows, groups, F.struct(F.col("doc_id").isNull(), F.col("doc_id").cast("long")), work)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out whole documents, by how much of each the mix takes.
 
     A document comes as often as the words taken from it make up its size,
-    rounded: up to three times, or not at all. Rows that share a doc_id are
-    repeated alike.
+    rounded: up to three times, or not at all.
     """
     work = Workspace(spark, "mixing")
-    times = words_taken(docs, work).where("taken > 0").groupBy(F.col("doc_id").alias("mixed_id")).agg(
-        F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias("times")).where("times > 0")
-    times = work.store(times, "times")
-    mixed = docs.join(times, F.equal_null(docs["doc_id"], times["mixed_id"]))
-    return mixed.select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), times["times"])).alias(
-        "mixed_copy_number")).drop("mixed_copy_number")
+    rows = _numbered(docs, work)
+    times = words_taken(rows, work, ROW).where("taken > 0").select(
+        F.col(ROW).alias("mixed_row"), F.round(F.col("taken") / F.col("size")).cast("int").alias("mixed_times")).where(
+        "mixed_times > 0")
+    mixed = rows.join(work.store(times, "times"), F.col(ROW) == F.col("mixed_row"))
+    return mixed.withColumn("mixed_copy_number", F.explode(F.sequence(F.lit(1), "mixed_times"))).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -86,10 +86,11 @@ def schedule_slots(targets: DataFrame, slots: int) -> DataFrame:
     return running_before(chosen, F.floor(F.col("slot") / 65536), ["slot"], "one", "block").drop("one")
 
 
-def mix_sources(docs: DataFrame, work: Workspace, block_words: int = BLOCK_WORDS, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
+def mix_sources(docs: DataFrame, work: Workspace, block_words: int = BLOCK_WORDS, seed: int = SEED,
+                keys: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Mix the sources of ``docs`` to their target weights.
 
-    Returns the sized documents (row, doc_id, size, source_size, target) and the
+    Returns the sized documents (row, ``keys`` of ``docs``, doc_id, size, source_size, target) and the
     mix: slot, row, round, from_word, words, one row per stretch of a document
     in a slot. A null text has no words; a null source is a source of its own.
     The result depends on the rows alone, not on their order or partitions;
@@ -97,7 +98,7 @@ def mix_sources(docs: DataFrame, work: Workspace, block_words: int = BLOCK_WORDS
     """
     size = F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD)), F.lit(0)).cast("long")
     sized = work.store(docs.select(
-        F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.col("source").cast("string"),
+        F.monotonically_increasing_id().alias("row"), *keys, F.col("doc_id").cast("long"), F.col("source").cast("string"),
         size.alias("size"), F.xxhash64(F.lit(seed), F.col("doc_id").cast("long")).alias("shuffled")), "sized")
     targets = work.store(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"))), "targets")
     words = targets.agg(F.sum("source_size")).first()[0] or 0
@@ -117,12 +118,12 @@ def mix_sources(docs: DataFrame, work: Workspace, block_words: int = BLOCK_WORDS
     return sized, mix
 
 
-def words_taken(docs: DataFrame, work: Workspace) -> DataFrame:
-    """Per row of ``docs``: doc_id, size, source_size, target, and the words that the mix takes."""
-    sized, mix = mix_sources(docs, work)
+def words_taken(docs: DataFrame, work: Workspace, *keys: str) -> DataFrame:
+    """Per row of ``docs``: its ``keys``, doc_id, size, source_size, target, and the words that the mix takes."""
+    sized, mix = mix_sources(docs, work, keys=keys)
     taken = mix.groupBy("row").agg(F.sum("words").alias("taken"))
     return sized.join(taken, "row", "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+        *keys, "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
 
 
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -57,6 +58,22 @@ def test_toxicity_of_unseen_documents(spark, data_root):
     assert right >= 0.85 * toxic and right >= 0.85 * flagged
 
 
+def test_pipeline_decides_row_by_row(spark):
+    # Made-up texts; ids are missing or repeated.
+    one, two, three = (" ".join(f"{w}{c}" for c in "abcdefghijklmnop") for w in ("red", "blue", "green"))
+    rows = [(None, one), (None, ""), (None, two), (None, two), (7, three), (7, one), (7, "1 2"), (8, three), (8, three)]
+    docs = spark.createDataFrame([(i, t, "en", "web") for i, t in rows], "doc_id long, text string, lang string, source string")
+    stages = dict(corpus_pipeline.STAGES)
+
+    def left(stage, docs):
+        return Counter((r.doc_id, r.text) for r in stages[stage](spark, docs, "").collect())
+
+    assert left("language", docs) == Counter(r for r in rows if r[1] not in ("", "1 2"))
+    spoken = docs.where("length(text) > 3")
+    for stage, kept in (("exact copies", 8), ("near copies", 7)):
+        assert left(stage, spoken) == Counter([(7, one), (None, two), (kept, three)])
+
+
 @pytest.mark.parametrize("tables", ["odd_dir", "small_dir"])
 def test_pipeline_stages_keep_the_columns_of_documents(spark, request, tables):
     docs = spark.read.parquet(f"{request.getfixturevalue(tables)}/documents.parquet").withColumn("times", F.lit("x"))
