@@ -42,11 +42,14 @@ def _one_per_group(rows: DataFrame, groups: DataFrame, first: Column, work: Work
 
 
 def keep_recognised_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any letters, null and empty texts among them."""
+    """Drop documents without any letters, null and empty texts among them.
+
+    Where no document names its language, none can be learned, and all texts with letters stay.
+    """
     work = Workspace(spark, "languages")
     rows = _numbered(docs, work)
     labels = label_languages(_by_row(rows), fit_languages(docs))
-    rejected = labels.where(F.col("lang_pred") == UNDETERMINED).select(F.col("doc_id").alias(ROW))
+    rejected = labels.where((F.col("lang_pred") == UNDETERMINED) & (F.size("spans") == 0)).select(F.col("doc_id").alias(ROW))
     return rows.join(work.store(rejected, "rejected"), ROW, "left_anti").drop(ROW)
 
 

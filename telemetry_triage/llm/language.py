@@ -120,8 +120,10 @@ class LanguageModel:
 
     def label(self, text: str | None) -> tuple[str, float, list[dict]]:
         """Main language, its share of the words, and the spans (begin, end, lang) in characters."""
-        if not text or not _LETTERS.search(text) or not self.languages:
+        if not text or not _LETTERS.search(text):
             return UNDETERMINED, 0.0, []
+        if not self.languages:
+            return UNDETERMINED, 0.0, [{"begin": 0, "end": len(text), "lang": UNDETERMINED}]
         path = cheapest_labels(self.word_scores(text.split()), SWITCH_PENALTY)
         count = np.bincount(path, minlength=len(self.languages))
         main = int(count.argmax())
@@ -187,6 +189,7 @@ def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Per row of ``docs``: doc_id, lang_pred, score (0 to 1) and spans.
 
     A null text, or one without letters, is ``und`` with score 0 and no spans.
+    If the model has no languages, any other text is one ``und`` span with score 0.
     """
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

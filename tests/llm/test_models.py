@@ -74,6 +74,11 @@ def test_pipeline_decides_row_by_row(spark):
         assert left(stage, spoken) == Counter([(7, one), (None, two), (kept, three)])
 
 
+def test_texts_stay_where_no_language_is_known(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert [r.doc_id for r in corpus_pipeline.keep_recognised_languages(spark, docs, "").collect()] == [1]
+
+
 @pytest.mark.parametrize("tables", ["odd_dir", "small_dir"])
 def test_pipeline_stages_keep_the_columns_of_documents(spark, request, tables):
     docs = spark.read.parquet(f"{request.getfixturevalue(tables)}/documents.parquet").withColumn("times", F.lit("x"))
