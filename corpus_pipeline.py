@@ -20,6 +20,8 @@ from telemetry_triage.llm.tokens import tokenizer_path
 from telemetry_triage.sources.tables import read_table
 
 
+#: Near copies share most of their runs of so many words.
+SHINGLE_WORDS = 5
 #: Numbers the rows within a stage, as a doc_id may be missing or repeated.
 ROW = "corpus_row_number"
 
@@ -65,7 +67,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Keep one row of each group of linked texts, that with the smallest doc_id."""
     work = Workspace(spark, "near-copies")
     rows = _numbered(docs, work)
-    groups = near_copies(_by_row(rows), work).select("doc_id", "component_id")
+    groups = near_copies(_by_row(rows), work, SHINGLE_WORDS).select("doc_id", "component_id")
     return _one_per_group(rows, groups, F.struct(F.col("doc_id").isNull(), F.col("doc_id").cast("long")), work)
 
 

@@ -1,6 +1,6 @@
 """Linking documents that share most of their word sequences.
 
-A document is the set of its runs of four words. Minimum hashes of the set make
+A document is the set of its runs of a few words, four if not said otherwise. Minimum hashes of the set make
 up several signatures, and each signature puts all documents in a sorted order
 of its own. Documents with a long common prefix stand together there, so a
 document's candidates are its neighbours, as far as they share the first hashes.
@@ -77,12 +77,12 @@ def minimum_hashes(shingles: np.ndarray) -> np.ndarray:
     return least.astype(">u4")
 
 
-def signatures(docs: DataFrame) -> DataFrame:
+def signatures(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     """Per row: doc_id, n_shingles, a digest of the whole set, and the signatures."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingle_hashes(t.as_py()) for t in batch.column(1)]
+            sets = [shingle_hashes(t.as_py(), words) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
@@ -198,12 +198,12 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(100 * common >= SIMILARITY_PERCENT * (total - common)).select("a", "b")
 
 
-def _word_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+def _word_sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
     """The full sets (node, shingles) of the documents in ``nodes``."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingle_hashes(t.as_py()).view(np.int64) for t in batch.column(1)]
+            sets = [shingle_hashes(t.as_py(), words).view(np.int64) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sets, pa.list_(pa.int64()))], names=["node", "shingles"])
 
@@ -221,16 +221,16 @@ def _merge_linked(nodes: DataFrame, links: DataFrame, work: Workspace, turn: int
         "node", "signature", F.coalesce("smallest", "component").alias("component")), f"nodes-{turn}")
 
 
-def link_crowded(docs: DataFrame, nodes: DataFrame, work: Workspace, turn: int) -> DataFrame:
+def link_crowded(docs: DataFrame, nodes: DataFrame, work: Workspace, turn: int, words: int = SHINGLE_WORDS) -> DataFrame:
     """Add all links among the documents that crowd in the orders of the last walk, ``turn``."""
-    sets = work.store(_word_sets(docs, work.store(crowded_nodes(nodes, turn), "crowded")), "crowded-sets")
+    sets = work.store(_word_sets(docs, work.store(crowded_nodes(nodes, turn), "crowded"), words), "crowded-sets")
     pairs = work.store(pairs_by_rare_shingles(sets.join(nodes.select("node", "component"), "node"), work), "crowded-pairs")
     links = work.store(confirmed(pairs, sets), "crowded-links")
     work.drop("crowded-sets")
     return nodes if links.isEmpty() else _merge_linked(nodes, links, work, turn + 1)
 
 
-def link_nodes(docs: DataFrame, nodes: DataFrame, work: Workspace) -> DataFrame:
+def link_nodes(docs: DataFrame, nodes: DataFrame, work: Workspace, words: int = SHINGLE_WORDS) -> DataFrame:
     """Add to ``nodes`` (node, signature) the ``component`` that its links lead to."""
     nodes, tested = nodes.withColumn("component", F.col("node")), None
     turn = 0
@@ -240,18 +240,18 @@ def link_nodes(docs: DataFrame, nodes: DataFrame, work: Workspace) -> DataFrame:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = work.store(pairs, f"pairs-{turn}")
         wanted = work.store(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), f"wanted-{turn}")
-        sets = work.store(_word_sets(docs, wanted), f"sets-{turn}")
+        sets = work.store(_word_sets(docs, wanted, words), f"sets-{turn}")
         links = work.store(confirmed(pairs, sets), f"links-{turn}")
         work.drop(f"sets-{turn}")
         tested = pairs if tested is None else tested.union(pairs)
         turn += 1
         if links.isEmpty():
-            return link_crowded(docs, nodes, work, turn - 1)
+            return link_crowded(docs, nodes, work, turn - 1, words)
         nodes = _merge_linked(nodes, links, work, turn)
 
 
-def near_copies(docs: DataFrame, work: Workspace) -> DataFrame:
-    """Group the rows of ``docs`` that are linked by similar word sequences.
+def near_copies(docs: DataFrame, work: Workspace, words: int = SHINGLE_WORDS) -> DataFrame:
+    """Group the rows of ``docs`` that are linked by similar sets of runs of ``words`` words.
 
     One row per row of ``docs``: doc_id, n_shingles, component_id (the smallest
     doc_id reachable over links) and kept. Documents with equal sets are one node
@@ -259,10 +259,10 @@ def near_copies(docs: DataFrame, work: Workspace) -> DataFrame:
     text is linked with nothing. Rows that repeat a doc_id share its smallest
     component; rows without doc_id keep null and are always kept.
     """
-    signed = work.store(signatures(docs), "signed")
+    signed = work.store(signatures(docs, words), "signed")
     nodes = work.store(signed.where("n_shingles > 0 and doc_id is not null").groupBy("digest").agg(
         F.min("doc_id").alias("node"), F.any_value("signature").alias("signature")), "nodes")
-    linked = link_nodes(docs, nodes.select("node", "signature"), work).select("node", "component")
+    linked = link_nodes(docs, nodes.select("node", "signature"), work, words).select("node", "component")
     components = nodes.join(linked, "node").select("digest", "component")
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "doc_id")).otherwise(F.col("doc_id"))
     return signed.select("doc_id", "n_shingles", "digest").join(components, "digest", "left").select(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from telemetry_triage.llm.language import cheapest_labels, fit_languages, identify_languages, label_languages
+from telemetry_triage.llm.near_dedup import near_copies
 from telemetry_triage.llm.staging import Workspace
 from telemetry_triage.llm.toxicity import SentenceScorer, find_toxic_documents, fit_sentence_weights
 
@@ -79,6 +80,14 @@ def test_texts_stay_where_no_language_is_known(spark):
     assert [r.doc_id for r in corpus_pipeline.keep_recognised_languages(spark, docs, "").collect()] == [1]
 
 
+def test_pipeline_compares_runs_of_five_words(spark):
+    words = [f"word{i}" for i in range(400)]
+    edited = ["other" if i % 40 == 20 else w for i, w in enumerate(words)]  # 0.82 by four words, 0.78 by five
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited))], "doc_id long, text string")
+    assert near_copies(docs, Workspace(spark, "test")).where("kept").count() == 1
+    assert corpus_pipeline.drop_near_copies(spark, docs, "").count() == 2
+
+
 @pytest.mark.parametrize("tables", ["odd_dir", "small_dir"])
 def test_pipeline_stages_keep_the_columns_of_documents(spark, request, tables):
     docs = spark.read.parquet(f"{request.getfixturevalue(tables)}/documents.parquet").withColumn("times", F.lit("x"))
