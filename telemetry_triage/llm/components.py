@@ -36,7 +36,7 @@ def smallest_reachable(links: DataFrame, work: Workspace, name: str = "component
         edges = _towards_smallest(_towards_smallest(both, True), False)
         turn += 1
         edges = work.store(edges, f"{name}-{turn}")
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v") % 1_000_003)).first()
+        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(20)"))).first()
         work.drop(f"{name}-{turn - 1}")
         if now == state:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
