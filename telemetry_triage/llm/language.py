@@ -63,6 +63,8 @@ def script_of(letter: str) -> str:
 def letter_triples(word: str) -> tuple[str, list[str]]:
     """Script and overlapping letter triples of a word, its ends marked; no letters give none."""
     letters = "".join(_LETTERS.findall(word)).lower()
+    if not letters.isascii() and not letters.isalpha():  # the pattern takes some numbers for letters
+        letters = "".join(filter(str.isalpha, letters))
     if not letters:
         return "", []
     marked = f" {letters} "
@@ -81,7 +83,8 @@ class LanguageModel:
         triples = table.get("triple", pd.DataFrame(np.zeros((0, size))))
         seen = triples.to_numpy(float) + 0.5
         scores = np.log(seen / seen.sum(axis=0)) if len(seen) else seen
-        scores -= scores.mean(axis=1, keepdims=True)
+        if self.languages:
+            scores -= scores.mean(axis=1, keepdims=True)
         # The last row stands for triples that were never seen.
         self._scores = np.vstack([scores, np.zeros(size)]).astype(np.float32)
         self._rows = {t: i for i, t in enumerate(triples.index)}
@@ -120,7 +123,7 @@ class LanguageModel:
 
     def label(self, text: str | None) -> tuple[str, float, list[dict]]:
         """Main language, its share of the words, and the spans (begin, end, lang) in characters."""
-        if not text or not _LETTERS.search(text):
+        if not any(map(str.isalpha, text or "")):
             return UNDETERMINED, 0.0, []
         if not self.languages:
             return UNDETERMINED, 0.0, [{"begin": 0, "end": len(text), "lang": UNDETERMINED}]

@@ -8,11 +8,19 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from telemetry_triage.session import checkpoint_root
 
 
+#: Row numbers hold the number of a file, then the row's place in it in so many bits.
+PLACE_BITS = 36
+#: Lists of files up to so many are sent to all executors.
+SENT_FILES = 1 << 20
+
+
 class Workspace:
     """A new folder for the intermediate tables of one job."""
 
@@ -35,6 +43,23 @@ class Workspace:
         path.getFileSystem(self._spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 
+def number_rows(df: DataFrame, work: Workspace, name: str) -> DataFrame:
+    """``df`` with a number per row (``name``) that is the same on every reading.
+
+    Rows of stored tables are numbered by file and place, so they need no copy; others
+    are stored first.
+    """
+    try:
+        placed = df.select("*", F.col("_metadata.file_path").alias(f"{name}_file"), F.col("_metadata.row_index").alias(name))
+    except AnalysisException:  # not read from files
+        return work.store(df.withColumn(name, F.monotonically_increasing_id()), "rows")
+    files = work.store(placed.select(f"{name}_file").distinct().coalesce(1).withColumn(
+        f"{name}_number", F.monotonically_increasing_id()), "files")
+    listed = F.broadcast(files) if files.count() <= SENT_FILES else files
+    return placed.join(listed, f"{name}_file").withColumn(
+        name, F.shiftleft(f"{name}_number", PLACE_BITS) + F.col(name)).drop(f"{name}_file", f"{name}_number")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file exists, on whatever storage the path names."""
     found = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -154,8 +154,8 @@ def read_documents(spark: SparkSession, folder: str, shards: DataFrame) -> DataF
             for k, n, data in zip(*(batch.column(i) for i in range(3))):
                 shard = TokenShard(data.as_py())
                 starts = np.concatenate([[0], shard.ends[:-1]]).astype(np.int64)
-                sums = [zlib.crc32(shard.slice(a, b).astype("<u4").tobytes())
-                        for a, b in zip(starts.tolist(), shard.ends.tolist())]
+                ids = memoryview(shard.slice(0, shard.tokens).astype("<u4").tobytes())
+                sums = [zlib.crc32(ids[ID_BYTES * a:ID_BYTES * b]) for a, b in zip(starts.tolist(), shard.ends.tolist())]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([k.as_py()] * len(sums), pa.int64()), pa.array([n.as_py()] * len(sums), pa.int64()),
                      pa.array(shard.doc_ids, mask=shard.doc_ids == NO_DOC_ID), pa.array(starts),

@@ -43,12 +43,14 @@ def encoder(path: str) -> "TextEncoder":
 
 
 class TextEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, without special tokens."""
+    """Encodes texts to little-endian unsigned 32-bit ids; none are added around a text.
+
+    The name of a special token within a text becomes that token, as the tokenizer has it.
+    """
 
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
         self._model = self._tokenizer.model
         # How this vocabulary spells " Ab": with a mark for the space or without, in lower case or not.
         probe = self._spelling(" Ab")
@@ -68,15 +70,24 @@ class TextEncoder:
         if not text:
             return b""
         first, *words = text.split(" ")
-        known = self._known
-        new = [w for w in words if w not in known]
-        if not first or first[-1].isspace() or new and not self._learn(set(new)):
-            return self._encode_units(text)
-        head = self.encode_plain([first])[0]
-        try:
-            return head + b"".join([known[w] for w in words])
-        except KeyError:  # words too long to remember, or forgotten meanwhile
+        if not first or first[-1].isspace():
             return self._encode_units(text)
+        for _ in range(2):
+            try:
+                return self._first_word(first) + b"".join(map(self._known.__getitem__, words))
+            except KeyError:
+                if not self._learn({w for w in words if w not in self._known}):
+                    break
+        return self._encode_units(text)  # words too long to remember, or white space that touches a space
+
+    def _first_word(self, word: str) -> bytes:
+        """Ids of a word without a space before it. It is remembered with one, unlike all others."""
+        found = self._known.get(" " + word)
+        if found is None:
+            found = self.encode_plain([word])[0]
+            if len(word) <= REMEMBERED_LENGTH and len(self._known) < REMEMBERED_WORDS:
+                self._known[" " + word] = found
+        return found
 
     def _learn(self, new: set[str]) -> bool:
         """Remember words that follow a space; false if white space touches a space."""

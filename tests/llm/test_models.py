@@ -30,7 +30,7 @@ def test_mixed_and_odd_texts_are_labelled(spark):
     english, german = "the weather is nice and they walk home", "das wetter ist schön und sie gehen nach hause"
     docs = spark.createDataFrame([(i, (english, german)[i % 2], ("en", "de")[i % 2]) for i in range(40)],
                                  "doc_id long, text string, lang string")
-    texts = [(1, f"{english} {english} {german}"), (2, None), (3, "12 !"), (4, ""), (None, german)]
+    texts = [(1, f"{english} {english} {german}"), (2, None), (3, "12 ! ² ½"), (4, ""), (None, german)]
     got = {r.doc_id: r for r in label_languages(
         spark.createDataFrame(texts, "doc_id long, text string"), fit_languages(docs)).collect()}
     assert [s.lang for s in got[1].spans] == ["en", "de"] and got[1].lang_pred == "en"

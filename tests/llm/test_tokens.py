@@ -21,15 +21,13 @@ from telemetry_triage.llm.token_rollup import TokenRollup, changes, inserts
 from telemetry_triage.llm.tokens import encoder, tokenizer_path
 
 VOCABULARIES = ("byte_bpe_50k.json", "word_bpe_49k.json")
-TEXTS = ["One two!! three.\nFour, five###\nSÉ six. seven\n\neight", None, "", " ", "a  b\n\n c ", "Ünïcode ßtraße, it's 12 o'clock!", "<|endoftext|> x", "\x1c a\x85 b　", "word " * 5000, "a" * 9000]
+TEXTS = ["One two!! three.\nFour, five###\nSÉ six. seven\n\neight", None, "", " ", "a  b\n\n c ", "Ünïcode ßtraße, it's 12 o'clock!", "<|endoftext|> x", "end<|endoftext|>more <|endoftext|> <|endoftext|>", "\x1c a\x85 b　", "word " * 5000, "a" * 9000]
 DOCS = "doc_id long, text string, source string, length long, row string"
 
 
 @cache
 def plain_tokenizer(name: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_file(tokenizer_path(name))
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(tokenizer_path(name))
 
 
 def plain_ids(name: str, text: str | None) -> list[int]:
@@ -54,7 +52,7 @@ def test_shards_give_back_any_token(ids, data):
 
 
 def test_stored_documents_come_back(spark, scratch):
-    rows = [(9 - i, t, None, 0, "") for i, t in enumerate(TEXTS)] + [(None, "no id", None, 0, "")]
+    rows = [(len(TEXTS) - i, t, None, 0, "") for i, t in enumerate(TEXTS)] + [(None, "no id", None, 0, "")]
     spark.createDataFrame(rows, DOCS).write.parquet(f"{scratch}/documents.parquet")
     got = sorted(token_store.store_tokens(spark, scratch).collect(), key=lambda r: r.start)
     start = 0
