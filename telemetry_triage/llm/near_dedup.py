@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telemetry_triage.llm.components import smallest_reachable
-from telemetry_triage.llm.staging import Workspace
+from telemetry_triage.llm.staging import Workspace, small_batches
 from telemetry_triage.sources.tables import read_table
 
 SHINGLE_WORDS = 4
@@ -81,7 +81,7 @@ def signatures(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     """Per row: doc_id, n_shingles, a digest of the whole set, and the signatures."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = [shingle_hashes(t.as_py(), words) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
@@ -202,7 +202,7 @@ def _word_sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
     """The full sets (node, shingles) of the documents in ``nodes``."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = [shingle_hashes(t.as_py(), words).view(np.int64) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sets, pa.list_(pa.int64()))], names=["node", "shingles"])

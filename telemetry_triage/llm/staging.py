@@ -7,7 +7,9 @@ new folder, so runs never see or overwrite each other's tables.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,6 +62,13 @@ def number_rows(df: DataFrame, work: Workspace, name: str) -> DataFrame:
         name, F.shiftleft(f"{name}_number", PLACE_BITS) + F.col(name)).drop(f"{name}_file", f"{name}_number")
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows, a few at a time, for steps that need more memory than the rows do."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file exists, on whatever storage the path names."""
     found = spark._jvm.org.apache.hadoop.fs.Path(path)
