@@ -162,3 +162,26 @@ def status_transitions(feed: DataFrame, id_col: str = "filename_hash",
             .select(id_col, FEED_ORDER, prev.getField("rowid").alias("previous_rowid"),
                     prev.getField("status").alias("from_status"),
                     F.col("status").alias("to_status")))
+
+
+def dated(feed: DataFrame, time_col: str = "timestamp", slices: int | None = None) -> DataFrame:
+    """``rowid``, the time of day and ``day_no``, the days begun since the first verdict.
+
+    A day begins where the time of day is earlier than in the row before. Rows are
+    range-partitioned in insertion order; each range counts its own days and adds those of
+    the ranges before, which come from one small row per range.
+    """
+    n = slices or int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ensure_context_checkpoint(feed.sparkSession)
+    ranged = feed.select(FEED_ORDER, time_col).repartitionByRange(n, FEED_ORDER).withColumn(
+        "_range", F.spark_partition_id()).checkpoint()  # keeps one set of range bounds for both uses below
+    own = Window.partitionBy("_range").orderBy(FEED_ORDER)
+    days = ranged.withColumn("_begins", F.coalesce(F.col(time_col) < F.lag(time_col).over(own), F.lit(False)).cast("long"))
+    ends = days.groupBy("_range").agg(
+        F.sum("_begins").alias("_days"), F.min_by(time_col, FEED_ORDER).alias("_first"), F.max_by(time_col, FEED_ORDER).alias("_last"))
+    by_range = Window.orderBy("_range")
+    begins = F.coalesce(F.col("_first") < F.lag("_last").over(by_range), F.lit(False)).cast("long")
+    before = ends.withColumn("_at_start", begins).select("_range", (F.sum(F.col("_days") + F.col("_at_start")).over(
+        by_range) - F.col("_days")).alias("_before"))
+    return days.join(before, "_range").select(
+        FEED_ORDER, time_col, (F.col("_before") + F.sum("_begins").over(own)).alias("day_no"))

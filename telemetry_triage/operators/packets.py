@@ -127,3 +127,18 @@ def repeated_deliveries(lines: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("n_line_numbers"),
                  F.max("_copies").alias("max_copies"))
             .where(F.col("max_copies") > 1))
+
+
+def unscored_programs(lines: DataFrame, scores: DataFrame) -> DataFrame:
+    """Programs whose scorable lines outnumber their scores: ``hash, n_packets, n_scored, n_lost`` and when they landed.
+
+    A score counts once however often its row is repeated, and only with a value. Both
+    tables come down to one row per program before they meet.
+    """
+    landed = parse_packets(lines, keep=["file_mtime"]).groupBy("hash").agg(
+        F.count(F.lit(1)).alias("n_packets"), F.min("file_mtime").alias("first_landed"), F.max("file_mtime").alias("last_landed"))
+    scored = scores.where(F.col("threat_score").isNotNull() & ~F.isnan("threat_score")).groupBy("hash").agg(
+        F.countDistinct("score_id").alias("n_scored"))
+    both = landed.join(scored, "hash", "left").withColumn("n_scored", F.coalesce("n_scored", F.lit(0)))
+    return both.where("n_packets > n_scored").select(
+        "hash", "n_packets", "n_scored", (F.col("n_packets") - F.col("n_scored")).alias("n_lost"), "first_landed", "last_landed")

@@ -96,9 +96,14 @@ def scored_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.countDistinct("hash").alias("n_programs")))
 
 
+def synthetic_id_sql(program: str) -> str:
+    """SQL for the synthetic id of the program in a column."""
+    return f"""'CVE-' || CAST(2018 + (('0x' || substr(md5({program}), 1, 2))::INTEGER % 7) AS VARCHAR)
+      || '-' || printf('%04d', ('0x' || substr(md5({program}), 3, 4))::INTEGER)"""
+
+
 _DIGEST = "md5(hash)"
-_SYNTHETIC_SQL = f"""'CVE-' || CAST(2018 + (('0x' || substr({_DIGEST}, 1, 2))::INTEGER % 7) AS VARCHAR)
-      || '-' || printf('%04d', ('0x' || substr({_DIGEST}, 3, 4))::INTEGER)"""
+_SYNTHETIC_SQL = synthetic_id_sql("hash")
 _SIGNATURE_SQL = """CASE WHEN contains(lower(hash), 'vlc') THEN 'CVE-2019-13615'
       WHEN contains(lower(hash), 'java') THEN 'CVE-2021-44228'
       WHEN contains(lower(hash), 'silverlight') THEN 'CVE-2016-0034' END"""

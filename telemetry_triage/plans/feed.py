@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetry_triage.operators import feed as feed_ops
+from telemetry_triage.operators.enrich import enrich_threats
+from telemetry_triage.plans.enrichment import synthetic_id_sql
+from telemetry_triage.session import work_dir
+from telemetry_triage.sources.feed import read_feed, write_feed
 from telemetry_triage.sources.tables import read_table
 
 FEED_COLUMNS = ["rowid", "timestamp", "filename_hash", "threat_score", "status", "cve_id",
@@ -48,6 +52,27 @@ def latest_verdict_per_program(spark: SparkSession, tables_dir: str) -> DataFram
         "cvss_score", "n_verdicts")
 
 
+def date_feed_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The day of every verdict, counted from the first: the feed stores only the time of day."""
+    return feed_ops.dated(read_table(spark, tables_dir, "verdict_feed"))
+
+
+def reissue_feed(spark: SparkSession, tables_dir: str, feed_dir: str | None = None) -> DataFrame:
+    """Work out all verdicts of the feed anew, with the signature table as it is now.
+
+    ``changed`` tells whether status, id or severity differ from the stored ones. The
+    corrected feed is written whole and then takes the place of the one before.
+    """
+    fields = ["status", "cve_id", "cvss_score"]
+    stored = read_table(spark, tables_dir, "verdict_feed").select(
+        "rowid", F.struct("timestamp", *fields).alias("_stored"), "filename_hash", "threat_score")
+    new = enrich_threats(stored, "filename_hash", signatures=read_table(spark, tables_dir, "signatures"))
+    same = F.struct(*fields).eqNullSafe(F.struct(*[F.col(f"_stored.{f}") for f in fields]))
+    new = new.select("rowid", "_stored.timestamp", "filename_hash", "threat_score", *fields, "cve_source", (~same).alias("changed"))
+    path = feed_dir or work_dir(spark, tables_dir, "reissued_feed")
+    return read_feed(spark, path, write_feed(new, path, reset=True))
+
+
 def top_threat_programs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most severe programs in the feed."""
     feed = read_table(spark, tables_dir, "verdict_feed")
@@ -130,3 +155,35 @@ SELECT filename_hash, rowid, previous_rowid, from_status, to_status FROM (
   WINDOW w AS (PARTITION BY filename_hash ORDER BY rowid)
 ) WHERE rn > 1 AND from_status IS DISTINCT FROM to_status
 """
+
+DATE_FEED_VERDICTS_SQL = """
+WITH marked AS (
+  SELECT rowid, timestamp, coalesce(timestamp < lag(timestamp) OVER (ORDER BY rowid), false)::BIGINT AS begins
+  FROM (SELECT rowid AS rowid, timestamp FROM verdict_feed)
+)
+SELECT rowid, timestamp, sum(begins) OVER (ORDER BY rowid)::BIGINT AS day_no FROM marked
+"""
+
+REISSUE_FEED_SQL = f"""
+WITH winners AS (
+  SELECT id, arg_min(cve_id, priority) AS signature
+  FROM (SELECT DISTINCT filename_hash AS id FROM verdict_feed) JOIN signatures
+    ON pattern <> '' AND cve_id <> '' AND contains(lower(id), lower(pattern))
+  GROUP BY id
+), new AS (
+  SELECT f.rowid, f.timestamp, filename_hash, threat_score, isnan(threat_score) AS missing, threat_score > 0.5e0 AS above, signature,
+    f.status AS old_status, f.cve_id AS old_id, f.cvss_score AS old_score,
+    CASE WHEN isnan(threat_score) THEN NULL WHEN threat_score > 0.85e0 THEN '🔴 MALWARE DETECTED'
+         WHEN threat_score > 0.5e0 THEN '⚠️ SUSPICIOUS ACTIVITY' ELSE '🟢 NORMAL TRAFFIC' END AS status,
+    CASE WHEN isnan(threat_score) THEN NULL WHEN threat_score <= 0.5e0 THEN 'N/A'
+         ELSE coalesce(signature, {synthetic_id_sql("filename_hash")}) END AS cve_id,
+    CASE WHEN isnan(threat_score) THEN NULL WHEN threat_score <= 0.5e0 THEN 0.0e0
+         ELSE floor(least(10.0e0, 4.0e0 + threat_score * 5.6e0
+                    + ('0x' || substr(md5(filename_hash), 7, 2))::INTEGER / 255.0e0 * 0.4e0) * 10.0e0 + 0.5e0) / 10.0e0 END AS cvss_score
+  FROM verdict_feed f LEFT JOIN winners ON filename_hash = id
+)
+SELECT rowid, timestamp, filename_hash, threat_score, status, cve_id, cvss_score,
+  CASE WHEN missing THEN NULL WHEN NOT above THEN 'none' WHEN signature IS NOT NULL THEN 'signature' ELSE 'synthetic' END AS cve_source,
+  status IS DISTINCT FROM old_status OR cve_id IS DISTINCT FROM old_id OR cvss_score IS DISTINCT FROM old_score AS changed
+FROM new
+"""

@@ -31,6 +31,11 @@ def quarantine_bad_packets(spark: SparkSession, tables_dir: str,
     return spark.read.parquet(out_dir)
 
 
+def lost_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Programs with fewer scores than packets that could be scored, and when those packets landed."""
+    return P.unscored_programs(read_table(spark, tables_dir, "packet_lines"), read_table(spark, tables_dir, "scored_packets"))
+
+
 _FIELDS_SQL = """regexp_extract_all(',' || line, ',((?:[^",]|"[^"]*(?:"|$))*)', 1)"""
 _UNQUOTE_SQL = """CASE WHEN regexp_matches(v, '^"(?s:.*)"$') AND length(v) >= 2
                   THEN replace(v[2:length(v) - 1], '""', '"') ELSE v END"""
@@ -108,3 +113,17 @@ SELECT file_path, sum(copies) AS n_rows, count(*) AS n_line_numbers, max(copies)
 FROM (SELECT file_path, line_no, count(*) AS copies FROM packet_lines GROUP BY file_path, line_no)
 GROUP BY file_path HAVING max(copies) > 1
 """
+
+LOST_VERDICTS_SQL = f"""
+WITH packets AS (
+  SELECT list_transform({_FIELDS_SQL}, lambda v: {_UNQUOTE_SQL}) AS vals, file_mtime FROM packet_lines WHERE line <> ''
+), landed AS (
+  SELECT vals[1] AS hash, count(*) AS n_packets, min(file_mtime) AS first_landed, max(file_mtime) AS last_landed
+  FROM packets WHERE len(vals) >= 13 GROUP BY vals[1]
+), scored AS (
+  SELECT hash, count(DISTINCT score_id) AS n FROM scored_packets
+  WHERE threat_score IS NOT NULL AND NOT isnan(threat_score) GROUP BY hash
+)
+SELECT hash, n_packets, coalesce(n, 0) AS n_scored, n_packets - coalesce(n, 0) AS n_lost, first_landed, last_landed
+FROM landed LEFT JOIN scored USING (hash) WHERE n_packets > coalesce(n, 0)
+"""

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetry_triage.operators import sampling as S
-from telemetry_triage.operators.packets import parse_packets
+from telemetry_triage.operators.packets import conform_columns, ensure_hash
 from telemetry_triage.schemas import feature_count, feature_names
 from telemetry_triage.session import work_dir
-from telemetry_triage.sources.packets import read_packet_files, write_packet_csv
+from telemetry_triage.sources.packets import read_packet_csv, write_packet_csv
 from telemetry_triage.sources.tables import read_table
 
 def read_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,15 +85,21 @@ def sample_rows_fraction(spark: SparkSession, tables_dir: str, fraction: float =
 
 def export_samples_as_packets(spark: SparkSession, tables_dir: str,
                               out_dir: str | None = None) -> DataFrame:
-    """Write the sample table as headerless packet files and read them back.
+    """Write the sample table as headerless packet files and read them back."""
+    return export_packets(read_samples(spark, tables_dir), out_dir or work_dir(spark, tables_dir, "exported_packets"))
 
-    The result is the files parsed with the packet rules, so it shows exactly
-    what a detector watching the folder would receive.
+
+def export_packets(samples: DataFrame, out_dir: str) -> DataFrame:
+    """Write any sample table as headerless packet files and read them back.
+
+    A table without program ids gets row numbers as ids; columns that packets don't
+    have are dropped. The result shows what the files hold.
     """
-    out_dir = out_dir or work_dir(spark, tables_dir, "exported_packets")
-    write_packet_csv(read_samples(spark, tables_dir), out_dir, mode="overwrite")
-    lines = read_packet_files(spark, out_dir)
-    return parse_packets(lines, scorable_only=False)
+    if "hash" not in samples.columns:
+        order = "_".join(["row_order", *samples.columns])  # no column has this name
+        samples = ensure_hash(samples.withColumn(order, F.monotonically_increasing_id()), order)
+    write_packet_csv(conform_columns(samples), out_dir, mode="overwrite")
+    return read_packet_csv(samples.sparkSession, out_dir)
 
 
 def replay_samples_as_packets(spark: SparkSession, tables_dir: str, n: int | None = None,

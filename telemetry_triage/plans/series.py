@@ -23,8 +23,7 @@ def convert_series_to_samples(spark: SparkSession, tables_dir: str,
     base = out_dir or work_dir(spark, tables_dir, "conversion")
     docs = read_table(spark, tables_dir, "series_docs")
     n = SR.width_from_docs(docs)
-    SR.convert_series(docs, n).write.mode("overwrite").parquet(base + "/rows")
-    rows = spark.read.parquet(base + "/rows")
+    rows = SR.store_parsed(SR.convert_series(docs, n), base + "/rows")
     write_samples_csv(rows, base + "/samples_csv", n)
     count_by_label(rows.select("label")).write.mode("overwrite").parquet(base + "/counts")
     return rows
@@ -33,4 +32,5 @@ def convert_series_to_samples(spark: SparkSession, tables_dir: str,
 def series_conversion_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every item the conversion drops, by document, program and step, with the reason."""
     docs = read_table(spark, tables_dir, "series_docs")
-    return SR.conversion_rejects(docs, SR.width_from_docs(docs))
+    rejects = SR.conversion_rejects(docs, SR.width_from_docs(docs))
+    return SR.store_parsed(rejects, work_dir(spark, tables_dir, "conversion", "rejects"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetry_triage.operators.packets import packet_line_for
-from telemetry_triage.schemas import DEFAULT_N_FEATURES
+from telemetry_triage.schemas import DEFAULT_N_FEATURES, packet_schema
 
 # Writer settings that keep ids exact: no trimming, quotes doubled inside
 # quoted fields, nulls as empty fields and empty strings as "".
@@ -73,3 +73,9 @@ def write_packet_csv(df: DataFrame, path: str, mode: str = "append",
     and renames), so a watcher never sees a half-written file.
     """
     packet_line_for(df, n).write.mode(mode).options(**PACKET_CSV_OPTIONS).csv(path)
+
+
+def read_packet_csv(spark: SparkSession, path: str, n: int = DEFAULT_N_FEATURES) -> DataFrame:
+    """Packet files that ``write_packet_csv`` wrote, row by row: ids with line breaks, NaN and infinite values too."""
+    return spark.read.schema(packet_schema(n)).options(
+        **PACKET_CSV_OPTIONS, multiLine=True, lineSep="\n", positiveInf="Infinity", negativeInf="-Infinity").csv(path)

@@ -7,10 +7,11 @@ from collections import Counter
 
 import pytest
 from oracle_check import assert_same
+from pyspark.sql import functions as F
 
 from telemetry_triage.operators import sampling as S
 from telemetry_triage.plans import samples as SP
-from telemetry_triage.schemas import feature_names
+from telemetry_triage.schemas import feature_names, sample_schema
 
 COLS = ["label", "hash", *feature_names()]
 
@@ -123,3 +124,14 @@ def test_export_round_trip(spark, odd_dir, scratch):
     back = SP.export_samples_as_packets(spark, odd_dir, out_dir=scratch)
     cols = ["hash", *feature_names(), "label"]
     assert _rows(back, cols) == _rows(samples, cols)
+
+
+def test_exported_values_come_back(spark, scratch):
+    # Made-up rows with ids and values that are hard to write as text.
+    rows = [(1, 'a,"b"', float("nan"), 0.1), (0, " two\nlines ", float("-inf"), None), (None, "007", 1e-300, float("inf")), (1, None, 1.0, 2.0)]
+    samples = spark.createDataFrame([(*r, *[None] * 10) for r in rows], sample_schema()).withColumn("more", F.lit("x"))
+    found = SP.export_packets(samples, f"{scratch}/packets").select("label", "hash", "f1", "f2").collect()
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, rows))
+    numbered = SP.export_packets(samples.drop("hash"), f"{scratch}/numbered")
+    assert sorted(r.hash for r in numbered.collect()) == ["0", "1", "2", "3"]
+    assert sorted(str((r.label, r.f1, r.f2)) for r in numbered.collect()) == sorted(str((a, c, d)) for a, _, c, d in rows)
