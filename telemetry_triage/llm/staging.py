@@ -14,13 +14,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetry_triage.session import checkpoint_root
+from telemetry_triage.session import checkpoint_root, setting
 
 
 #: Row numbers hold the number of a file, then the row's place in it in so many bits.
 PLACE_BITS = 36
 #: Lists of files up to so many are sent to all executors.
 SENT_FILES = 1 << 20
+#: Rows that are sent to Python at a time while a table is written.
+ROWS_PER_BATCH = 1000
 
 
 class Workspace:
@@ -34,8 +36,12 @@ class Workspace:
         return f"{self.folder}/{table}"
 
     def store(self, df: DataFrame, table: str) -> DataFrame:
-        """Write ``df`` once and return it as read back."""
-        df.write.parquet(self.path(table))
+        """Write ``df`` once and return it as read back.
+
+        Texts are long, so fewer of them than usual go to Python at a time.
+        """
+        with setting(self._spark, "spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_PER_BATCH)):
+            df.write.parquet(self.path(table))
         return self._spark.read.schema(df.schema).parquet(self.path(table))
 
     def drop(self, table: str) -> None:
