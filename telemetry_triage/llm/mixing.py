@@ -5,7 +5,9 @@ taken modulo one, fall on the sources' cumulative weights and give each slot its
 source; any stretch of the mix, long or short, then comes close to the weights.
 The documents of a source are shuffled, laid end to end and cut into blocks of
 one slot's size; the n-th slot of a source takes its n-th block. A source whose
-share is larger than itself starts over, up to three times in all.
+share is larger than itself starts over, up to three times in all. The last block of
+a source ends at its target, and the few blocks that the schedule has no slot for
+follow at the end, so sources of a few words get their share too.
 """
 
 from __future__ import annotations
@@ -101,20 +103,22 @@ def mix_sources(docs: DataFrame, work: Workspace, block_words: int = BLOCK_WORDS
         F.monotonically_increasing_id().alias("row"), *keys, F.col("doc_id").cast("long"), F.col("source").cast("string"),
         size.alias("size"), F.xxhash64(F.lit(seed), F.col("doc_id").cast("long")).alias("shuffled")), "sized")
     targets = work.store(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"))), "targets")
-    words = targets.agg(F.sum("source_size")).first()[0] or 0
+    words, sources = targets.agg(F.coalesce(F.sum("source_size"), F.lit(0)), F.count(F.lit(1))).first()
     sized = sized.join(targets, F.equal_null(sized["source"], targets["source"])).drop("source")
     ordered = running_before(sized.where("size > 0"), F.shiftrightunsigned("shuffled", 64 - PARTS_BITS),
                              ["shuffled", "doc_id", "size"], "size", "before")
     rounds = F.least(F.lit(MOST_REPEATS - 1), F.floor(F.col("target") / F.col("source_size")) + 1)
     laid = ordered.withColumn("round", F.explode(F.sequence(F.lit(0), rounds.cast("int")))).withColumn(
-        "begin", F.col("round") * F.col("source_size") + F.col("before")).withColumn("end", F.col("begin") + F.col("size"))
+        "begin", F.col("round") * F.col("source_size") + F.col("before")).withColumn(
+        "end", F.least(F.col("begin") + F.col("size"), F.round("target").cast("long"))).where("begin < end")
     cut = laid.withColumn("block", F.explode(F.sequence(
         F.floor(F.col("begin") / block_words), F.floor((F.col("end") - 1) / block_words)))).withColumn(
         "from", F.greatest("begin", F.col("block") * block_words)).withColumn(
         "to", F.least("end", (F.col("block") + 1) * block_words))
-    slots = schedule_slots(targets, round(words / block_words))
-    mix = cut.join(slots, ["source_no", "block"]).select(
-        "slot", "row", "round", (F.col("from") - F.col("begin")).alias("from_word"), (F.col("to") - F.col("from")).alias("words"))
+    slots = -(-words // block_words)
+    after_all = F.lit(slots) + F.col("block") * sources + F.col("source_no")
+    mix = cut.join(schedule_slots(targets, slots), ["source_no", "block"], "left").select(
+        F.coalesce("slot", after_all).alias("slot"), "row", "round", (F.col("from") - F.col("begin")).alias("from_word"), (F.col("to") - F.col("from")).alias("words"))
     return sized, mix
 
 

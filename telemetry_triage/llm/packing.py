@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,6 @@ SEQUENCE_TOKENS = 2048
 END_ID = 0
 #: Pieces packed together in one task; about 1 MB of rows.
 GROUP_PIECES = 20_000
-EXCHANGES = 4
 
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 _PLACED = f"{_PIECE}, row long, sequence_id long, offset long, loose boolean"
@@ -69,9 +69,9 @@ def fewest_sequences(lengths: np.ndarray, capacity: int) -> int:
     that count long pieces whole and ignore short ones, and roundings of each
     length to multiples of 1/k.
     """
-    count = np.bincount(lengths, minlength=capacity + 1).astype(np.int64)
+    counts = np.bincount(lengths, minlength=capacity + 1).astype(np.int64)
     size = np.arange(capacity + 1, dtype=np.int64)
-    pieces, tokens = np.cumsum(count), np.cumsum(count * size)
+    pieces, tokens = np.cumsum(counts), np.cumsum(counts * size)
     cut = np.arange(0, capacity // 2 + 1)
     below = np.where(cut > 0, tokens[np.maximum(cut - 1, 0)], 0)
     whole = pieces[-1] - pieces[capacity - cut]
@@ -82,7 +82,7 @@ def fewest_sequences(lengths: np.ndarray, capacity: int) -> int:
         exact = scaled % capacity == 0
         # In units of 1 / (k * capacity), so that sums stay whole numbers.
         value = np.where(exact, size * k, scaled // capacity * capacity)
-        best = max(best, int(-(-(count * value).sum() // (k * capacity))))
+        best = max(best, int(-(-(counts * value).sum() // (k * capacity))))
     return best
 
 
@@ -123,7 +123,7 @@ def _pack_groups(pieces: DataFrame, exchange: int, groups: int, capacity: int) -
         lengths = group["length"].to_numpy()
         sequence, offset, room = best_fit_decreasing(lengths, capacity)
         gap = len(room) > fewest_sequences(lengths, capacity)
-        first = (exchange << 56) + (group["group"][0].as_py() << 24)
+        first = (exchange << 52) + (group["group"][0].as_py() << 24)
         return (group.drop_columns("group")
                 .append_column("sequence_id", pa.array(first + sequence))
                 .append_column("offset", pa.array(offset))
@@ -134,7 +134,7 @@ def _pack_groups(pieces: DataFrame, exchange: int, groups: int, capacity: int) -
 
 
 def pack_pieces(pieces: DataFrame, work: Workspace, capacity: int = SEQUENCE_TOKENS,
-                group_pieces: int = GROUP_PIECES, exchanges: int = EXCHANGES) -> DataFrame:
+                group_pieces: int = GROUP_PIECES) -> DataFrame:
     """Give every piece a sequence and a gapless offset in it.
 
     ``pieces`` needs the columns of ``document_pieces``; each row is packed,
@@ -146,7 +146,7 @@ def pack_pieces(pieces: DataFrame, work: Workspace, capacity: int = SEQUENCE_TOK
     waiting = pieces.where(F.col("length") < capacity)
     settled, before, n = [full], None, waiting.count()
     previous = None
-    for exchange in range(exchanges + 1):
+    for exchange in count():
         groups = max(1, -(-n // group_pieces))
         packed = work.store(_pack_groups(waiting, exchange, groups, capacity), f"packed-{exchange}")
         sequences, loose, loose_sequences = packed.agg(
@@ -155,7 +155,7 @@ def pack_pieces(pieces: DataFrame, work: Workspace, capacity: int = SEQUENCE_TOK
         if before is not None and sequences >= before:
             settled.append(previous)
             break
-        if groups == 1 or not loose or exchange == exchanges:
+        if groups == 1 or not loose:
             settled.append(packed)
             break
         settled.append(packed.where(~F.col("loose")))

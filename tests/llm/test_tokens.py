@@ -131,7 +131,15 @@ def test_mix_comes_near_its_targets_and_reruns_agree(spark):
     for r in got:
         taken[r.source_size] += r.taken
         target[r.source_size] = r.target
-    assert all(abs(taken[s] - t) <= 0.05 * t for s, t in target.items())
+    assert all(abs(taken[s] - t) <= 0.5 for s, t in target.items())
+
+
+def test_mix_of_a_few_words(spark):
+    rows = [(1, "a b c d e f", "x", 0, ""), (2, "g h i", "y", 0, ""), (3, "j", None, 0, "")]
+    got = {r.doc_id: (r.taken, r.target) for r in words_taken(spark.createDataFrame(rows, DOCS), Workspace(spark, "test")).collect()}
+    # Weights 1, 2, 3; the last source stops at three times its one word.
+    assert got[3] == (3, 3.0) and got[1][0] == 2 and got[2][0] == 5
+    assert abs(got[1][1] - 7 / 3) < 1e-9 and abs(got[2][1] - 14 / 3) < 1e-9
 
 
 def test_no_documents(spark, scratch):
