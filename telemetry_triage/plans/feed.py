@@ -15,7 +15,7 @@ from telemetry_triage.operators.enrich import enrich_threats
 from telemetry_triage.plans.enrichment import synthetic_id_sql
 from telemetry_triage.session import work_dir
 from telemetry_triage.sources.feed import read_feed, write_feed
-from telemetry_triage.sources.tables import read_table
+from telemetry_triage.sources.tables import newest_rows, read_table
 
 FEED_COLUMNS = ["rowid", "timestamp", "filename_hash", "threat_score", "status", "cve_id",
                 "cvss_score"]
@@ -23,7 +23,7 @@ FEED_COLUMNS = ["rowid", "timestamp", "filename_hash", "threat_score", "status",
 
 def latest_ten_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most recently inserted verdicts, newest first (the dashboard view)."""
-    feed = read_table(spark, tables_dir, "verdict_feed").select(*FEED_COLUMNS)
+    feed = newest_rows(spark, tables_dir, "verdict_feed", 10, feed_ops.FEED_ORDER).select(*FEED_COLUMNS)
     return feed_ops.latest_feed(feed, 10).select(
         F.col("position").cast("int").alias("position"), *FEED_COLUMNS)
 

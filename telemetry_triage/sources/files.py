@@ -32,3 +32,9 @@ def create(spark: SparkSession, path: str) -> bool:
             return False
         raise exc
     return True
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that the caller made itself."""
+    storage, found = _on_storage(spark, path)
+    storage.delete(found, True)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import random
 from datetime import datetime, timedelta
 
 import pytest
 from oracle_check import assert_same
 
 from telemetry_triage.operators import monitoring as M
+from telemetry_triage.operators.calibration import calibrate
 from telemetry_triage.operators.ordering import running_totals
 from telemetry_triage.plans import monitoring as MO
 from pyspark.sql import functions as F
@@ -55,3 +57,25 @@ def test_live_accuracy_and_first_alerts(spark):
 def test_report_has_its_titles(spark, small_dir):
     report = MO.analyst_report(spark, small_dir)
     assert report.columns[0] == "TIME" and report.count() == 10
+
+
+def test_calibrated_scores_equal_pooled_rates(spark):
+    rng = random.Random(4)
+    # Made-up predictions: three runs, few distinct probabilities, rows that cannot be used.
+    rows = [(rng.randrange(3), rng.choice([0, 1, None]), rng.randrange(40) / 40) for _ in range(900)]
+    rows += [(7, 1, 0.5), (7, 1, 0.1), (8, 0, float("nan")), (9, None, 0.5), (0, 1, None)]
+    preds = spark.createDataFrame(rows, "run_id long, label int, probability double")
+    want = {}
+    for run in {r[0] for r in rows}:
+        pools = []
+        for p in sorted({p for r, y, p in rows if r == run and y is not None and p == p and p is not None}):
+            labels = [y for r, y, q in rows if r == run and y is not None and q == p]
+            pools.append(([p], len(labels), sum(labels)))
+            while len(pools) > 1 and pools[-2][2] / pools[-2][1] >= pools[-1][2] / pools[-1][1]:
+                last = pools.pop()
+                pools[-1] = tuple(a + b for a, b in zip(pools[-1], last))
+        want |= {(run, p): malware / n for ps, n, malware in pools for p in ps}
+    for block_rows in (3, 1 << 20):
+        got = {(r.run_id, r.probability): r.calibrated for r in calibrate(preds, block_rows).collect()}
+        assert got.keys() == want.keys() and all(abs(got[k] - want[k]) < 1e-12 for k in want)
+    assert calibrate(preds.limit(0)).count() == 0

@@ -10,6 +10,7 @@ from oracle_check import assert_same
 from telemetry_triage.functions.packets import field_values
 from telemetry_triage.operators import packets as P
 from telemetry_triage.plans import packets as PP
+from telemetry_triage.session import setting
 from telemetry_triage.sources.packets import read_packet_files
 
 FEATS = ",".join(str(i) for i in range(1, 13))
@@ -81,6 +82,18 @@ def test_read_packet_files_numbers_lines(spark, scratch):
     assert all(r.file_mtime is not None for r in lines)
 
 
+def test_lines_of_files_read_in_blocks_are_numbered(spark, scratch):
+    # Made-up lines of many lengths, with Windows line ends.
+    lines = {name: [f"{name}-{i}" + "x" * (i * 7 % 90) for i in range(n)] for name, n in (("a", 900), ("b", 3), ("c", 400))}
+    for name, found in lines.items():
+        with open(os.path.join(scratch, f"{name}.csv"), "w", newline="") as fh:
+            fh.write("\r\n".join(found))
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "2000"):
+        got = read_packet_files(spark, scratch).collect()
+    assert sorted((r.file_path, r.line_no, r.line) for r in got) == sorted(
+        (f"{name}.csv", i, line) for name, found in lines.items() for i, line in enumerate(found))
+
+
 def test_quotes_that_open_in_mid_field_or_never_close(spark):
     # Lines made up for the test.
     lines = ['a"x,y"b,2', 'a,"b,c,d', ',', '"a""b,",c', 'p,"q"r,s']
