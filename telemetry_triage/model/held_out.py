@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telemetry_triage.model.classifier import missing_either_way
 from telemetry_triage.operators.sampling import program_folds
 from telemetry_triage.session import ensure_context_checkpoint
 
@@ -22,6 +22,14 @@ DEPTH = 10
 SEED = 42
 #: The probability where no other fold has rows to learn from.
 UNKNOWN = 0.5
+#: Missing values count as this, with either sign; larger numbers are cut to it.
+BEYOND_ALL = 1e300
+
+
+def missing_either_way(columns: list[Column]) -> Column:
+    """A vector of ``columns`` with missing values (null or NaN) below all others, then the same with them above."""
+    known = [F.when(c.isNotNull() & ~F.isnan(c), F.least(F.greatest(c, F.lit(-BEYOND_ALL)), F.lit(BEYOND_ALL))) for c in columns]
+    return array_to_vector(F.array(*[F.coalesce(c, F.lit(side * BEYOND_ALL)) for side in (-1, 1) for c in known]))
 
 
 def fit_forest(rows: DataFrame, features: str, label: str = "label") -> RandomForestRegressionModel:
