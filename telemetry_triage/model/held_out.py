@@ -20,6 +20,8 @@ FOLDS = 3
 TREES = 50
 DEPTH = 10
 SEED = 42
+#: Rows per task while forests grow. They are short, so by size alone one task would get most of them.
+ROWS_PER_TASK = 10_000
 #: The probability where no other fold has rows to learn from.
 UNKNOWN = 0.5
 #: Missing values count as this, with either sign; larger numbers are cut to it.
@@ -46,7 +48,8 @@ def held_out_by_program(rows: DataFrame, features: list[Column], k: int = FOLDS)
     """
     ensure_context_checkpoint(rows.sparkSession)
     folds = program_folds(rows.select("hash"), k).select("hash", "fold")
-    folded = rows.withColumn("features", missing_either_way(features)).join(folds, "hash").checkpoint()
+    folded = rows.withColumn("features", missing_either_way(features)).join(folds, "hash").repartition(
+        -(-rows.count() // ROWS_PER_TASK) or 1).checkpoint()
     filled = {r.fold for r in folded.select("fold").distinct().collect()}
     scored = [
         fit_forest(folded.where(F.col("fold") != fold), "features").transform(folded.where(F.col("fold") == fold))

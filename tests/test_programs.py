@@ -31,6 +31,13 @@ def test_one_program_has_nothing_to_learn_from(spark):
     assert held_out_by_program(rows.limit(0), [F.col("x")]).count() == 0
 
 
+def test_forests_grow_on_many_tasks(spark):
+    # Made-up samples of 40 programs.
+    rows = spark.range(45_000).select(F.concat(F.lit("p"), F.col("id") % 40).alias("hash"), (F.col("id") % 2).cast("int").alias("label"), "id")
+    scored = held_out_by_program(rows, [F.col("id").cast("double")])
+    assert scored.where("fold = 0").select(F.spark_partition_id()).distinct().count() >= 5
+
+
 def test_series_verdicts(spark, data_root):
     got = classify_program_series(spark, f"{data_root}/sf0.1").cache()
     n, distinct, right, malware = got.agg(
